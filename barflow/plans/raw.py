@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barflow.operators import quality, sketches
 from barflow.operators.current import CURRENT_COLUMNS, current_bars, merge_latest
@@ -106,7 +107,7 @@ def upsert_current(table: KeyedTable, raw_batch: DataFrame, tag: str | None = No
 
 def current_table(spark: SparkSession, root: str) -> KeyedTable:
     """A current-bar table keyed by (source, symbol, datetime), upserted month by month."""
-    schema = CURRENT_BARS.add("month", "date")
+    schema = T.StructType([*CURRENT_BARS.fields, T.StructField("month", T.DateType())])
     return KeyedTable(spark, root, schema, part_col="month")
 
 

@@ -162,6 +162,32 @@ class KeyedTable(_LoggedTable):
     def read(self) -> DataFrame:
         return self._read_paths(sorted(set(self.parts().values())))
 
+    def entry_for(self, tag: str) -> dict | None:
+        return next((e for e in self.log() if e["tag"] == tag), None)
+
+    def replace_parts(self, rows: DataFrame, parts: DataFrame, tag: str | None = None) -> dict | None:
+        """Make ``rows`` the whole content of the parts listed in ``parts`` (one column).
+
+        Parts listed but absent from ``rows`` become empty.
+        """
+        log = self.log()
+        if tag is not None and any(e["tag"] == tag for e in log):
+            return None
+        current = dict(log[-1]["parts"]) if log else {}
+        touched = [str(r[0]) for r in parts.distinct().collect()]
+        version = len(log) + 1
+        path = self._data_path(version)
+        rows = rows.select(*self.schema.fieldNames()).checkpoint()
+        (rows.withColumn("_part", F.col(self.part_col).cast("string"))
+         .write.mode("errorifexists").partitionBy("_part").parquet(path))
+        written = {str(r[0]) for r in rows.select(self.part_col).distinct().collect()}
+        for p in touched:
+            if p in written:
+                current[p] = f"{path}/_part={p}"
+            else:
+                current.pop(p, None)
+        return self._commit(version, "replace", parts=current, tag=tag)
+
     def upsert(self, batch: DataFrame, merge, tag: str | None = None) -> dict | None:
         """Merge ``batch`` into the table with ``merge(rows) -> one row per key``.
 
