@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from barflow.schemas import NA_TOKENS
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 MICROS_PER_HOUR = 3_600_000_000
 
 # YYYY-MM-DD, optionally followed by ' ' or 'T', HH:MM:SS, a fraction of up to
@@ -72,7 +71,8 @@ def positive_finite(c: Column | str) -> Column:
 
 def epoch_micros(c: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 of a wall-clock timestamp (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, _col(c))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c))
 
 
 def epoch_hours(c: Column | str) -> Column:

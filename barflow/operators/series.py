@@ -15,13 +15,16 @@ from barflow.functions import epoch_hours, epoch_micros, finite, positive_finite
 from barflow.functions.bars import hours_after
 
 SERIES = ("source", "symbol")
-_BY_TIME = Window.partitionBy(*SERIES).orderBy("datetime")
+
+
+def _by_time() -> Window:
+    return Window.partitionBy(*SERIES).orderBy("datetime")
 
 
 def hourly_gaps(current: DataFrame) -> DataFrame:
     """Runs of missing hours between consecutive current bars of each series."""
     h = epoch_hours("datetime")
-    nxt = F.lead("datetime").over(_BY_TIME)
+    nxt = F.lead("datetime").over(_by_time())
     return (current.select(*SERIES, "datetime", nxt.alias("next_dt"))
             .filter(F.col("next_dt").isNotNull())
             .withColumn("missing_hours", epoch_hours("next_dt") - h - 1)
@@ -48,7 +51,7 @@ def gap_filled_grid(current: DataFrame) -> DataFrame:
     carrying its close; no join against a calendar is needed.
     """
     kept = current.filter(finite("close")).select(*SERIES, "datetime", "close")
-    nxt = F.lead("datetime").over(_BY_TIME)
+    nxt = F.lead("datetime").over(_by_time())
     spans = kept.withColumn("until", F.coalesce(hours_after(nxt, -1), F.col("datetime")))
     hours = F.explode(F.sequence(F.lit(0), (epoch_hours("until") - epoch_hours("datetime"))
                                  .cast("int")))
@@ -84,8 +87,8 @@ def max_drawdown(current: DataFrame) -> DataFrame:
 def bollinger_bands(current: DataFrame, bars: int = 20, width: float = 2.0) -> DataFrame:
     """Mean and population sd of the last ``bars`` finite closes, from the ``bars``-th on."""
     kept = current.filter(finite("close")).select(*SERIES, "datetime", "close")
-    w = _BY_TIME.rowsBetween(-(bars - 1), 0)
-    b = kept.select(*SERIES, "datetime", F.row_number().over(_BY_TIME).alias("k"),
+    w = _by_time().rowsBetween(-(bars - 1), 0)
+    b = kept.select(*SERIES, "datetime", F.row_number().over(_by_time()).alias("k"),
                     F.avg("close").over(w).alias("middle"),
                     F.stddev_pop("close").over(w).alias("sd"))
     return (b.filter(F.col("k") >= bars)
