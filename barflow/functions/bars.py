@@ -70,9 +70,19 @@ def positive_finite(c: Column | str) -> Column:
 
 
 def epoch_micros(c: Column | str) -> Column:
-    """Microseconds from 1970-01-01 00:00 of a wall-clock timestamp (zone-free)."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(c))
+    """Microseconds from 1970-01-01 00:00 of a wall-clock timestamp, in any session zone.
+
+    Built from the calendar date and the clock fields, which Spark reads from
+    a zone-less timestamp without consulting the session time zone. (Timestamp
+    differences would pass through the session zone and shift times that
+    fall in a daylight-saving gap.)
+    """
+    c = _col(c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return (days * F.lit(86_400_000_000) + F.hour(c).cast("long") * F.lit(MICROS_PER_HOUR)
+            + F.minute(c).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
 
 
 def epoch_hours(c: Column | str) -> Column:

@@ -213,3 +213,23 @@ def test_scan_of_real_tables_matches_brute_force(spark, tables):
             continue
         want += [(f["file_id"], *rec) for rec in brute_force_records(bytes(f["content"]))]
     assert got == sorted(want)
+
+
+def test_hour_arithmetic_ignores_daylight_saving(spark):
+    from pyspark.sql import functions as F
+
+    from barflow.functions import epoch_hours, is_whole_hour
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.sql("SELECT timestamp_ntz'2024-03-10 01:00:00' AS a, "
+                       "timestamp_ntz'2024-03-10 02:30:00' AS b, "
+                       "timestamp_ntz'2024-03-10 03:00:00' AS c")
+        row = df.select((epoch_hours("c") - epoch_hours("a")).alias("h"),
+                        is_whole_hour("b").alias("b_whole"),
+                        is_whole_hour("c").alias("c_whole")).first()
+        assert (row["h"], row["b_whole"], row["c_whole"]) == (2, False, True)
+        assert df.select(F.hour("b")).first()[0] == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
