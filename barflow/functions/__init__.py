@@ -1,6 +1,8 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
 from barflow.functions.bars import (
+    all_of,
+    any_of,
     epoch_hours,
     epoch_micros,
     finite,
@@ -12,6 +14,8 @@ from barflow.functions.bars import (
 )
 
 __all__ = [
+    "all_of",
+    "any_of",
     "epoch_hours",
     "epoch_micros",
     "finite",

@@ -6,6 +6,9 @@ whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +60,16 @@ def normalize_symbol(c: Column | str) -> Column:
     return F.upper(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
 
 
+def any_of(conditions) -> Column:
+    """OR of boolean columns (a plain expression tree, fully code-generated)."""
+    return functools.reduce(operator.or_, list(conditions))
+
+
+def all_of(conditions) -> Column:
+    """AND of boolean columns."""
+    return functools.reduce(operator.and_, list(conditions))
+
+
 def finite(c: Column | str) -> Column:
     """True when the value is a number: not NULL, not NaN, not +/-infinity."""
     c = _col(c)

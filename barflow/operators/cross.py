@@ -108,20 +108,22 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     ``nodes``: ``source, symbol``; ``edges``: ``source, symbol_a, symbol_b``.
     Each round every node takes the smallest label among itself and its
     neighbours (one join and one aggregation); rounds stop when no label
-    changes, after at most the graph's diameter. Labels are checkpointed each
-    round so the plan does not grow. Output: ``source, symbol, group_id``
-    (the smallest symbol of the component) and ``size``.
+    changes, after at most the graph's diameter. Labels are cached each round
+    and checkpointed every few rounds, so the plan stays short and a lost
+    executor recomputes at most a few rounds. Output: ``source, symbol,
+    group_id`` (the smallest symbol of the component) and ``size``.
     """
     both = (edges.select("source", F.col("symbol_a").alias("u"), F.col("symbol_b").alias("v"))
             .unionByName(edges.select("source", F.col("symbol_b").alias("u"),
                                       F.col("symbol_a").alias("v")))).checkpoint()
     labels = nodes.select("source", F.col("symbol").alias("u"), F.col("symbol").alias("label"))
     labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offers = (both.join(labels.withColumnRenamed("u", "v"), ["source", "v"])
                   .select("source", "u", "label"))
         new = (labels.unionByName(offers).groupBy("source", "u")
-               .agg(F.min("label").alias("label"))).checkpoint()
+               .agg(F.min("label").alias("label")))
+        new = new.checkpoint() if round_no % 4 == 0 else new.cache()
         changed = (new.join(labels.withColumnRenamed("label", "old"), ["source", "u"])
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new

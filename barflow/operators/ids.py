@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 _ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 
@@ -22,13 +21,16 @@ def with_consecutive_ids(df: DataFrame, start: int, name: str = "id") -> tuple[D
     fixed = df.checkpoint()
     mid = fixed.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright("_mid", _ROW_BITS)
-    counts = (mid.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
-              .select("_p", (F.sum("_c").over(Window.orderBy("_p")) - F.col("_c")).alias("_off"),
-                      "_c"))
-    counts = counts.checkpoint()
-    total = counts.agg(F.coalesce(F.sum("_c"), F.lit(0))).first()[0]
+    # One row per partition: bounded by the partition count, not the data.
+    counts = sorted(tuple(r) for r in mid.groupBy(part.alias("_p")).count().collect())
+    offsets, total = [], 0
+    for p, c in counts:
+        offsets.append((p, total))
+        total += c
+    spark = df.sparkSession
+    offset_df = spark.createDataFrame(offsets, "_p long, _off long")
     pos = F.col("_mid") - F.shiftleft(F.col("_p"), _ROW_BITS)
-    numbered = (mid.withColumn("_p", part).join(F.broadcast(counts), "_p")
+    numbered = (mid.withColumn("_p", part).join(F.broadcast(offset_df), "_p")
                 .withColumn(name, (F.lit(start) + F.col("_off") + pos + 1).cast("long"))
-                .drop("_mid", "_p", "_off", "_c"))
-    return numbered, start + int(total)
+                .drop("_mid", "_p", "_off"))
+    return numbered, start + total

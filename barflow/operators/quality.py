@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions import epoch_micros, finite, is_whole_hour, normalize_symbol
+from barflow.functions import any_of, epoch_micros, finite, is_whole_hour, normalize_symbol
 from barflow.functions.bars import MICROS_PER_HOUR
 from barflow.operators.current import keyed_bars
 from barflow.operators.stats import exact_lower_median
@@ -33,9 +33,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
     NaN). Distinct rows come from a grouping on all columns, which Spark
     pre-aggregates per task, so repeated loads shrink before the shuffle.
     """
-    missing = F.exists(F.array(*[F.col(m).isNull() | F.isnan(m) for m in MEASURES]), lambda x: x)
-    infinite = F.exists(F.array(*[F.coalesce(_is_inf(m), F.lit(False)) for m in MEASURES]),
-                        lambda x: x)
+    missing = any_of(F.col(m).isNull() | F.isnan(m) for m in MEASURES)
+    infinite = any_of(F.coalesce(_is_inf(m), F.lit(False)) for m in MEASURES)
     counts = raw.groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("datetime").isNull()).alias("missing_datetime"),
@@ -61,9 +60,8 @@ def quarantine_reason(raw: DataFrame) -> DataFrame:
     low or close not a finite number above 0), bad_volume (not finite or
     below 0), inconsistent (high below low, or open/close outside low..high).
     """
-    bad_price = F.exists(
-        F.array(*[~F.coalesce(finite(m) & (F.col(m) > 0), F.lit(False))
-                  for m in ("open", "high", "low", "close")]), lambda x: x)
+    bad_price = any_of(~F.coalesce(finite(m) & (F.col(m) > 0), F.lit(False))
+                       for m in ("open", "high", "low", "close"))
     bad_volume = ~F.coalesce(finite("volume") & (F.col("volume") >= 0), F.lit(False))
     lo, hi = F.col("low"), F.col("high")
     inconsistent = ((hi < lo) | (F.col("open") < lo) | (F.col("open") > hi)

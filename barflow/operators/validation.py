@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.functions import parse_datetime_text, parse_measure_text
+from barflow.functions import all_of, any_of, parse_datetime_text, parse_measure_text
 from barflow.schemas import MEASURES, REQUIRED_COLUMNS
 
 # File statuses a load accepts; every other status rejects the file.
@@ -29,8 +29,7 @@ def header_bindings(headers: DataFrame) -> DataFrame:
         for name in REQUIRED_COLUMNS
     }
     cols = [F.when(pos[n] >= 0, pos[n]).alias(f"{n}_pos") for n in REQUIRED_COLUMNS]
-    bound = F.coalesce(F.forall(F.array(*[pos[n] >= 0 for n in REQUIRED_COLUMNS]), lambda x: x),
-                       F.lit(False))
+    bound = F.coalesce(all_of(pos[n] >= 0 for n in REQUIRED_COLUMNS), F.lit(False))
     return headers.select("file_id", *cols, bound.alias("bound"))
 
 
@@ -51,7 +50,7 @@ def type_records(records: DataFrame) -> DataFrame:
         *[parse_measure_text(m).alias(f"_{m}") for m in MEASURES],
     )
     bad_dt = F.col("_dt").isNull()
-    bad_num = F.exists(F.array(*[F.col(f"_{m}").isNull() for m in MEASURES]), lambda x: x)
+    bad_num = any_of(F.col(f"_{m}").isNull() for m in MEASURES)
     valid = ~bad_dt & ~bad_num & (F.col("extra_fields") == 0)
     return typed.select(
         *keep, "file_id", "record",
@@ -101,9 +100,8 @@ def classify_files(files: DataFrame, headers: DataFrame, typed: DataFrame) -> Da
 def header_variants(headers: DataFrame) -> DataFrame:
     """Distinct header texts (fields joined with ','), files using each, and whether it binds."""
     text = F.coalesce(F.array_join("header", ","), F.lit(""))
-    binds = F.coalesce(
-        F.forall(F.array(*[F.array_contains("header", n) for n in REQUIRED_COLUMNS]), lambda x: x),
-        F.lit(False))
+    binds = F.coalesce(all_of(F.array_contains("header", n) for n in REQUIRED_COLUMNS),
+                       F.lit(False))
     return (headers.select(text.alias("header"), binds.alias("binds"))
             .groupBy("header").agg(F.count(F.lit(1)).alias("files"), F.first("binds").alias("binds"))
             .select("header", "files", "binds"))

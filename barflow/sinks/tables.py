@@ -35,10 +35,21 @@ class _LoggedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._log: list[dict] | None = None
 
     # -- commit log -------------------------------------------------------
     def log(self) -> list[dict]:
-        """All commit records, oldest first (a small read: one row per commit)."""
+        """All commit records, oldest first (a small read: one row per commit).
+
+        The table has one writer, so after the first read this object keeps
+        the log up to date itself; another process opening the table reads
+        it afresh.
+        """
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def _read_log(self) -> list[dict]:
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log")
                     .orderBy("version").collect())
@@ -61,6 +72,8 @@ class _LoggedTable:
                  "parts": dict(parts or {}), "tag": tag, "max_id": max_id, "rows": rows}
         (self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1)
          .write.mode("errorifexists").json(f"{self.root}/_log/v={version:09d}"))
+        if self._log is not None:
+            self._log.append(entry)
         return entry
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
