@@ -42,3 +42,31 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str,
                            (F.col("_r") - (F.col("s._cum") - F.col("s._c"))).alias("_rank"))
         lo = lo.checkpoint()
     return lo.select(*keys, F.col("_lo").alias("median"))
+
+
+def exclusive_running_max(df: DataFrame, order_col: str, value_col: str,
+                          ranges: int | None = None) -> DataFrame:
+    """Add ``prior_max``: the largest ``value_col`` among rows with a smaller ``order_col``.
+
+    ``order_col`` must be unique per row. A distributed prefix scan: rows are
+    range-partitioned by ``order_col`` into ``ranges`` ordered ranges; each
+    range's maximum (one row per range) gives, by a running maximum over the
+    ranges, what precedes the range, and a window inside each range adds the
+    part before the row. No task holds more than one range.
+    """
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, order_col)
+              .withColumn("_range", F.spark_partition_id())).checkpoint()
+    per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+    # One row per range: bounded by the range count.
+    before = per_range.select(
+        "_range", F.max("_range_max").over(
+            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before"))
+    inside = Window.partitionBy("_range").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return (ranged.withColumn("_inside", F.max(value_col).over(inside))
+            .join(F.broadcast(before), "_range")
+            .withColumn("prior_max", F.greatest("_before", "_inside"))
+            .drop("_range", "_before", "_inside"))

@@ -80,21 +80,27 @@ def run_daily_load(spark: SparkSession, archives: DataFrame, raw: AppendTable,
     # Runs are downloads: one row each, bounded by the batch's download count.
     order = archives.select("archive_id", "fetched_at").orderBy("fetched_at", "archive_id").collect()
     failed = {r["archive_id"] for r in rejected.read().select("archive_id").distinct().collect()}
-    feeds = {r["archive_id"]: r["feed"] for r in archives.select("archive_id", "feed").collect()}
-    appended = False
-    for row in order:
-        aid = row["archive_id"]
-        if aid in failed:
-            continue
-        run_rows = (typed.filter(F.col("run_id") == aid)
-                    .select("datetime", *MEASURES, F.col("symbol"),
-                            F.lit(feeds[aid]).alias("source"),
-                            F.current_timestamp().alias("loaded_at")))
-        raw.append(run_rows, tag=f"archive-{aid}")
-        appended = True
+    good = [r["archive_id"] for r in order if r["archive_id"] not in failed]
+    if not good:
+        return rejected.read()
+    # The rows of every accepted run are written once, one folder per run;
+    # each run is then committed to raw, in download order, by attaching its
+    # folder, so no run's rows are scanned or copied again.
+    staged = f"{root}/accepted_rows"
+    feeds = archives.select(F.col("archive_id").alias("run_id"), F.col("feed").alias("source"))
+    (typed.filter(F.col("run_id").isin(good))
+     .join(feeds, "run_id")
+     .select("datetime", *MEASURES, "symbol", "source", F.current_timestamp().alias("loaded_at"),
+             F.col("run_id").alias("_run"))
+     .write.partitionBy("_run").parquet(staged))
+    written = {r["_run"] for r in typed.filter(F.col("run_id").isin(good))
+               .select(F.col("run_id").alias("_run")).distinct().collect()}
+    for aid in good:
+        if aid in written:
+            raw.attach(f"{staged}/_run={aid}", tag=f"archive-{aid}")
         if refresh_each_run:
             refresh_curated(raw.read(), curated)
-    if appended and not refresh_each_run:
+    if not refresh_each_run:
         refresh_curated(raw.read(), curated)
     return rejected.read()
 

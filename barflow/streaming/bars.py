@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from barflow.functions.bars import hours_after
 from barflow.operators.current import keyed_bars
@@ -13,7 +12,8 @@ from barflow.operators.resample import daily_ohlcv
 from barflow.operators.returns import hourly_log_returns
 from barflow.plans.raw import current_table, upsert_current
 from barflow.schemas import MEASURES, RAW_BARS
-from barflow.sinks import AppendTable, KeyedTable
+from barflow.operators.stats import exclusive_running_max
+from barflow.sinks import AppendTable, KeyedTable, SnapshotTable
 from barflow.streaming.common import arrivals, drain
 
 ALERTS = T.StructType([
@@ -120,20 +120,45 @@ def earliest_version(rows: DataFrame) -> DataFrame:
                     F.col("w.at").alias("loaded_at"), _month().alias("month")))
 
 
-def row_watermarks(rows: DataFrame, earlier: DataFrame, delay_hours: int) -> DataFrame:
+def row_watermarks(rows: DataFrame, state: DataFrame, delay_hours: int) -> DataFrame:
     """Each row's watermark: the latest bar time among rows loaded strictly earlier, minus delay.
 
-    ``earlier`` holds ``loaded_at, max_datetime`` of everything seen before
-    this batch. The batch is reduced to one row per load time first, so the
-    ordered running maximum runs over load times (a few per batch), not rows.
+    ``state`` summarizes everything seen before this batch in at most two
+    rows of ``loaded_at, max_datetime`` (see :func:`compact_state`). The
+    batch is reduced to one row per load time and the running maximum over
+    load times is a distributed prefix scan, so no task holds a whole batch.
     """
     per_load = rows.groupBy("loaded_at").agg(F.max("datetime").alias("max_datetime"))
-    loads = earlier.unionByName(per_load).groupBy("loaded_at").agg(
+    loads = state.unionByName(per_load).groupBy("loaded_at").agg(
         F.max("max_datetime").alias("max_datetime"))
-    w = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = loads.select("loaded_at", hours_after(F.max("max_datetime").over(w), -delay_hours)
-                         .alias("watermark"))
-    return rows.join(marks, "loaded_at", "left"), per_load
+    marks = exclusive_running_max(loads, "loaded_at", "max_datetime").select(
+        "loaded_at", hours_after(F.col("prior_max"), -delay_hours).alias("watermark"))
+    return rows.join(marks, "loaded_at", "left")
+
+
+def compact_state(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """At most two rows summarizing all loads so far, for the next batch's watermarks.
+
+    With ``last`` the latest load time seen: one row at ``last`` holding the
+    latest bar time loaded exactly then, and one row one microsecond earlier
+    holding the latest bar time loaded before ``last``. Later batches load at
+    ``last`` or after, so this answers every "loaded strictly earlier" question.
+    Both values come from one aggregation returning a single row.
+    """
+    loads = state.unionByName(rows.select("loaded_at", F.col("datetime").alias("max_datetime")))
+    us = F.unix_micros("loaded_at")
+    last = loads.agg(F.max(us)).first()[0]
+    spark = loads.sparkSession
+    if last is None:
+        return spark.createDataFrame([], LOAD_MAXIMA)
+    at_last = us == F.lit(last)
+    summary = loads.agg(F.max(F.when(at_last, F.col("max_datetime"))).alias("m_last"),
+                        F.max(F.when(~at_last, F.col("max_datetime"))).alias("m_before"))
+    return (summary.select(F.timestamp_micros(F.lit(last)).alias("loaded_at"),
+                           F.col("m_last").alias("max_datetime"))
+            .unionByName(summary.select(F.timestamp_micros(F.lit(last - 1)).alias("loaded_at"),
+                                        F.col("m_before").alias("max_datetime")))
+            .filter(F.col("max_datetime").isNotNull()))
 
 
 def daily_bars_stream(spark: SparkSession, source: str, root: str, delay_hours: int = 48,
@@ -151,7 +176,7 @@ def daily_bars_stream(spark: SparkSession, source: str, root: str, delay_hours:
     files must come in load-time order.
     """
     first = KeyedTable(spark, f"{root}/first_seen", FIRST_SEEN, part_col="month")
-    loads = AppendTable(spark, f"{root}/loads", LOAD_MAXIMA)
+    loads = SnapshotTable(spark, f"{root}/loads", LOAD_MAXIMA)
     late = AppendTable(spark, f"{root}/late", LATE_COUNTS)
     daily = AppendTable(spark, f"{root}/daily", DAILY)
 
@@ -174,15 +199,15 @@ def daily_bars_stream(spark: SparkSession, source: str, root: str, delay_hours:
         tag = f"batch-{batch_id}"
         if loads.entry_for(tag) is not None:
             return
-        keyed = keyed_bars(batch)
-        marked, per_load = row_watermarks(keyed, loads.read(), delay_hours)
-        marked = marked.checkpoint()
+        keyed = keyed_bars(batch).checkpoint()
+        state = loads.read()
+        marked = row_watermarks(keyed, state, delay_hours).checkpoint()
         on_time = marked.filter(F.col("watermark").isNull()
                                 | (F.col("datetime") >= F.col("watermark")))
         n_late = marked.count() - on_time.count()
         first.upsert(earliest_version(on_time.drop("watermark")), earliest_version, tag=tag)
         late.append(spark.createDataFrame([(batch_id, n_late)], LATE_COUNTS), tag=tag)
-        loads.append(per_load, tag=tag)
+        loads.publish(compact_state(state, keyed), tag=tag)
         top = loads.read().agg(F.max("max_datetime")).first()[0]
         if top is not None:
             emit(_minus_hours(top, delay_hours))
