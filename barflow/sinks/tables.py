@@ -3,16 +3,23 @@
 Layout of a table folder::
 
     <root>/data/v=000000007/...parquet   data written by commit 7
-    <root>/_log/v=000000007/part-*.json  its commit record
-
-A commit record is written by a one-row Spark job after the data job has
-committed, so it appears only for complete data. A crash before it leaves an
-orphan data folder that no reader follows.
+    <root>/_log/000000007.json           its commit record (one JSON line)
+
+A commit record is written only after the data job has committed, so it
+appears only for complete data; a crash before it leaves an orphan data
+folder that no reader follows. The record is written through the Hadoop
+file system of the table's path, to a temporary name renamed into place, so
+it appears whole or not at all and an existing record is never overwritten.
+Sessions without a JVM gateway write it with a one-row Spark job instead
+(``_log/v=000000007/part-*.json``); a table should be written from one kind
+of session only.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +56,40 @@ class _LoggedTable:
             self._log = self._read_log()
         return list(self._log)
 
+    def _hadoop_fs(self):
+        """``(jvm, FileSystem)`` of the table's path, or None without a JVM gateway."""
+        try:
+            sc = self.spark.sparkContext
+            jvm = sc._jvm
+            fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(
+                sc._jsc.hadoopConfiguration())
+            return jvm, fs
+        except Exception:
+            return None
+
     def _read_log(self) -> list[dict]:
+        handle = self._hadoop_fs()
+        if handle is not None:
+            jvm, fs = handle
+            log_dir = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log")
+            if not fs.exists(log_dir):
+                return []
+            entries = []
+            for status in fs.listStatus(log_dir):
+                name = status.getPath().getName()
+                if re.fullmatch(r"\d{9}\.json", name):
+                    stream = fs.open(status.getPath())
+                    try:
+                        reader = jvm.java.io.BufferedReader(
+                            jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                        entries.append(json.loads(reader.readLine()))
+                    finally:
+                        stream.close()
+            if entries:
+                return sorted(entries, key=lambda e: e["version"])
+        return self._read_log_with_spark()
+
+    def _read_log_with_spark(self) -> list[dict]:
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log")
                     .orderBy("version").collect())
@@ -74,8 +114,22 @@ class _LoggedTable:
                 max_id=None, rows=None) -> dict:
         entry = {"version": version, "kind": kind, "paths": list(paths or []),
                  "parts": dict(parts or {}), "tag": tag, "max_id": max_id, "rows": rows}
-        (self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_log/v={version:09d}"))
+        handle = self._hadoop_fs()
+        if handle is not None:
+            jvm, fs = handle
+            final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log/{version:09d}.json")
+            temp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log/.{uuid.uuid4().hex}.tmp")
+            out = fs.create(temp, False)
+            try:
+                out.write(bytearray((json.dumps(entry) + "\n").encode("utf-8")))
+            finally:
+                out.close()
+            if not fs.rename(temp, final):
+                fs.delete(temp, False)
+                raise RuntimeError(f"commit {version} of {self.root} already exists")
+        else:
+            (self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1)
+             .write.mode("errorifexists").json(f"{self.root}/_log/v={version:09d}"))
         if self._log is not None:
             self._log.append(entry)
         return entry
