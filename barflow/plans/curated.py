@@ -17,6 +17,7 @@ from barflow.operators.ids import with_consecutive_ids
 from barflow.schemas import CURATED
 from barflow.session import work_dir
 from barflow.sinks import SnapshotTable
+from barflow.sinks.tables import point_catalog_table
 from barflow.sources.tables import curated_prices, load_runs, raw_bars
 
 CURATED_PROJECT_SQL = "SELECT datetime AS date, close AS price_usd FROM raw_bars"
@@ -51,6 +52,20 @@ def refresh_curated(raw: DataFrame, curated: SnapshotTable) -> dict:
     return curated.publish(numbered.select("id", "date", "price_usd"), max_id=top)
 
 
+PRICE_TO_DECIMAL_SQL = """
+SELECT datetime, close,
+       CASE WHEN isfinite(close) THEN CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 18)) END
+         AS price_usd
+FROM raw_bars
+"""
+
+
+def price_to_decimal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw close beside its exact DECIMAL(38,18) price (NULL for NaN and infinities)."""
+    return raw_bars(spark, tables_dir).select(
+        "datetime", "close", to_price_decimal("close").alias("price_usd"))
+
+
 def attach_curated(spark: SparkSession, table: SnapshotTable, path: str) -> dict:
     """Adopt an existing curated Parquet folder as the current snapshot, recording its top id."""
     top = spark.read.parquet(path).agg(F.max("id")).first()[0]
@@ -131,10 +146,7 @@ def reattach_curated(spark: SparkSession, attempts: DataFrame, table: str,
         path = chosen["snapshot_path"]
         if base_dir and not path.startswith("/") and "://" not in path:
             path = f"{base_dir.rstrip('/')}/{path}"
-        quoted = path.replace("'", "\\'")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, date TIMESTAMP_NTZ, "
-                  f"price_usd DECIMAL(38,18)) USING parquet LOCATION '{quoted}'")
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+        point_catalog_table(spark, table, path, CURATED)
     return latest_snapshot(attempts)
 
 

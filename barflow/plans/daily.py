@@ -105,13 +105,49 @@ def run_daily_load(spark: SparkSession, archives: DataFrame, raw: AppendTable,
     return rejected.read()
 
 
+def ensure_tables(spark: SparkSession, root: str, database: str | None = None,
+                  raw_seed: str | None = None, curated_seed: str | None = None
+                  ) -> tuple[AppendTable, SnapshotTable]:
+    """Open the raw and curated tables under ``root``, creating them when absent.
+
+    Existing tables are left as they are: a seed folder (existing raw rows,
+    or an earlier curated table) is adopted only when the table has no
+    commits yet, so calling this twice changes nothing. With ``database``,
+    the namespace is created if absent and the curated table is registered
+    in the catalog as ``<database>.curated`` (moved to each new snapshot).
+    """
+    catalog_name = None
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        catalog_name = f"{database}.curated"
+    raw = AppendTable(spark, f"{root}/raw", RAW_BARS)
+    curated = SnapshotTable(spark, f"{root}/curated", CURATED, catalog_name=catalog_name)
+    if raw_seed and not raw.log():
+        raw.attach(raw_seed, tag="seed")
+    if curated_seed and not curated.log():
+        attach_curated(spark, curated, curated_seed)
+    return raw, curated
+
+
 def daily_bar_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily load over all downloaded archives; return curated after the last run."""
     root = work_dir(spark, "daily_bar_load")
     base = tables_dir.rstrip("/")
-    raw = AppendTable(spark, f"{root}/raw", RAW_BARS)
-    raw.attach(f"{base}/raw_bars.parquet")
-    curated = SnapshotTable(spark, f"{root}/curated", CURATED)
-    attach_curated(spark, curated, f"{base}/curated_prices.parquet")
+    raw, curated = ensure_tables(spark, root, raw_seed=f"{base}/raw_bars.parquet",
+                                 curated_seed=f"{base}/curated_prices.parquet")
     run_daily_load(spark, price_archives(spark, tables_dir), raw, curated, root)
     return curated.read()
+
+
+ENSURE_TABLES_SQL = "SELECT * FROM raw_bars"
+
+
+def ensure_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the namespace and tables twice (the second call changes nothing); read raw back."""
+    root = work_dir(spark, "ensure_tables")
+    base = tables_dir.rstrip("/")
+    database = f"bars_{root.rsplit('-', 1)[-1]}"
+    for _ in range(2):
+        raw, curated = ensure_tables(spark, root, database, raw_seed=f"{base}/raw_bars.parquet",
+                                     curated_seed=f"{base}/curated_prices.parquet")
+    return raw.read()

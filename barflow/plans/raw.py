@@ -14,6 +14,23 @@ from barflow.session import work_dir
 from barflow.sinks import AppendTable, KeyedTable, SnapshotTable
 from barflow.sources.tables import raw_bars
 
+RAW_APPEND_SQL = "SELECT * FROM raw_bars UNION ALL SELECT * FROM raw_bars"
+
+
+def raw_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the raw rows twice to a new raw table, as a rerun of a load does; read it back.
+
+    Each append is one commit and nothing deduplicates, so a rerun doubles
+    every row (use ``raw_dedup_rebuild_job`` to undo that).
+    """
+    table = AppendTable(spark, f"{work_dir(spark, 'raw_append')}/raw", RAW_BARS)
+    rows = raw_bars(spark, tables_dir)
+    table.append(rows, tag="load-1")
+    table.append(rows, tag="load-2")
+    table.append(rows, tag="load-1")  # a replay of the first load is skipped
+    return table.read()
+
+
 RAW_BAR_QUALITY_REPORT_SQL = f"""
 WITH c AS (
   SELECT source, count(*) AS rows,

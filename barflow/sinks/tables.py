@@ -181,9 +181,23 @@ class SnapshotTable(_LoggedTable):
     """A table replaced whole on each publish; older snapshots stay readable.
 
     Each snapshot records the highest surrogate id issued so far, so id
-    numbering continues after a refresh that wrote no rows.
+    numbering continues after a refresh that wrote no rows. With a
+    ``catalog_name``, the catalog table of that name is pointed at each new
+    snapshot (``ALTER TABLE ... SET LOCATION``), so catalog readers switch
+    from the old rows to the new ones in one metastore update.
     """
 
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
+                 catalog_name: str | None = None):
+        super().__init__(spark, root, schema)
+        self.catalog_name = catalog_name
+
+    def _commit(self, *args, **kwargs) -> dict:
+        entry = super()._commit(*args, **kwargs)
+        if self.catalog_name and entry["paths"]:
+            point_catalog_table(self.spark, self.catalog_name, entry["paths"][0], self.schema)
+        return entry
+
     def current(self) -> dict | None:
         log = self.log()
         return log[-1] if log else None
@@ -283,5 +297,18 @@ class KeyedTable(_LoggedTable):
         return self._commit(version, "upsert", parts=parts, tag=tag)
 
 
+def point_catalog_table(spark: SparkSession, name: str, path: str,
+                        schema: T.StructType | None) -> None:
+    """Create catalog table ``name`` over Parquet ``path`` if absent, else move it there."""
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    if not spark.catalog.tableExists(name):
+        cols = "" if schema is None else "(" + ", ".join(
+            f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols} USING parquet LOCATION '{quoted}'")
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+        spark.catalog.refreshTable(name)
+
+
 def dumps(entry: dict) -> str:
     return json.dumps(entry, default=str, sort_keys=True)

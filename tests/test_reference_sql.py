@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from barflow.plans import bars, curated, landing, raw
+from barflow.plans import bars, curated, daily, landing, raw
 from tests.conftest import assert_same_rows, duck
 
 PAIRS = {
     "csv_discover": (landing.csv_discover_job, landing.CSV_DISCOVER_SQL),
     "curated_project": (curated.curated_project_job, curated.CURATED_PROJECT_SQL),
+    "price_to_decimal": (curated.price_to_decimal_job, curated.PRICE_TO_DECIMAL_SQL),
+    "raw_append": (raw.raw_append_job, raw.RAW_APPEND_SQL),
+    "ensure_tables": (daily.ensure_tables_job, daily.ENSURE_TABLES_SQL),
     "curated_snapshot_diff": (curated.curated_snapshot_diff_job, curated.CURATED_SNAPSHOT_DIFF_SQL),
     "reattach_latest_snapshot": (curated.reattach_latest_snapshot_job,
                                  curated.REATTACH_LATEST_SNAPSHOT_SQL),
