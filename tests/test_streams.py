@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from barflow.operators.current import CURRENT_COLUMNS
 from barflow.plans.landing import landing_file_validation_job
@@ -17,8 +18,8 @@ from tests.conftest import assert_same_rows, duck
 
 def land_in_order(df, order_col, folder, pieces):
     """Write ``df`` as ``pieces`` files in ``order_col`` order; return per-file writers."""
-    n = F.ntile(pieces).over(__import__("pyspark.sql.window", fromlist=["Window"])
-                             .Window.orderBy(order_col))
+    # One small test table: a single ordered window is fine here.
+    n = F.ntile(pieces).over(Window.orderBy(order_col))
     tagged = df.withColumn("_piece", n).checkpoint()
     return [lambda p=p: tagged.filter(F.col("_piece") == p).drop("_piece").coalesce(1)
             .write.mode("append").parquet(folder) for p in range(1, pieces + 1)]
