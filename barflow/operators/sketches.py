@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +50,18 @@ def heavy_hitters(raw: DataFrame, share: float = 0.01) -> DataFrame:
 def bernoulli_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Each row kept independently with probability ``fraction``; same seed, same sample.
 
-    Spark's seeded sampler draws per partition from the seed and the
-    partition index, so the same input files and settings give the same rows.
+    For a file scan, a row's draw is a hash of the seed and the row's place
+    in its file (``_metadata.file_name``, ``_metadata.row_index``), so the
+    sample does not depend on how the files are split into tasks, and
+    identical rows are still drawn independently. Other inputs fall back to
+    Spark's seeded sampler, which is reproducible for a fixed partitioning.
     """
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    try:
+        place = raw.select(F.col("_metadata.file_name"), F.col("_metadata.row_index")).columns
+    except AnalysisException:
+        place = None
+    if place is None:
+        return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    h = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
+    return raw.filter(u < F.lit(fraction))

@@ -224,3 +224,15 @@ def test_transform_curated_ids_and_pairs(spark, folder):
         "SELECT datetime, CASE WHEN isfinite(close) THEN "
         "CAST(CAST(close AS VARCHAR) AS DECIMAL(38,18)) END FROM raw_bars").fetchall()
     assert pairs == sorted(want, key=str)
+
+
+def test_sample_does_not_depend_on_task_splits(spark, tables):
+    folder = tables["sf0.01"]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+        small = sorted(str(tuple(r)) for r in raw.sampled_bar_audit_job(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    large = sorted(str(tuple(r)) for r in raw.sampled_bar_audit_job(spark, folder).collect())
+    assert small == large and small
