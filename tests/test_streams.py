@@ -61,3 +61,27 @@ def test_upsert_and_alert_streams_equal_batch_results(spark, tables):
     want = duck(folder).sql(f"SELECT * FROM ({RETURNS_SQL}) WHERE abs(log_return) > 0.05")
     assert_same_rows(alerts.read().select("source", "symbol", "datetime", "log_return").collect(),
                      want.fetchall())
+
+
+def test_replayed_batch_after_a_crash_appends_nothing(spark, tables):
+    import os
+
+    folder = tables["sf0.001"]
+    table = spark.read.parquet(f"{folder}/landing_files.parquet")
+    root = work_dir(spark, "test-stream-replay")
+    for write in land_in_order(table, "modified_at", f"{root}/in", 2):
+        write()
+    raw = ingest_landing_stream(spark, f"{root}/in", table.schema, f"{root}/job",
+                                files_per_batch=1)
+    before = sorted(str(tuple(r)) for r in raw.read().collect())
+    # Simulate a crash after the table commit of the last batch but before the
+    # stream recorded that batch as done: drop the stream's own last commit mark.
+    commits = f"{root}/job/_checkpoint/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    again = ingest_landing_stream(spark, f"{root}/in", table.schema, f"{root}/job",
+                                  files_per_batch=1)
+    assert os.path.exists(f"{commits}/{last}")  # the batch was run again
+    assert sorted(str(tuple(r)) for r in again.read().collect()) == before
