@@ -92,6 +92,7 @@ def run_daily_load(spark: SparkSession, archives: DataFrame, raw: AppendTable,
      .join(feeds, "run_id")
      .select("datetime", *MEASURES, "symbol", "source", F.current_timestamp().alias("loaded_at"),
              F.col("run_id").alias("_run"))
+     .hint("rebalance", "_run")
      .write.partitionBy("_run").parquet(staged))
     written = {r["_run"] for r in typed.filter(F.col("run_id").isin(good))
                .select(F.col("run_id").alias("_run")).distinct().collect()}

@@ -235,10 +235,10 @@ def export_partitioned(current: DataFrame, table: SnapshotTable) -> dict:
            .select(*EXPORT_COLUMNS)
            .withColumn("symbol_key", symbol_folder_key(F.col("symbol")))
            .withColumn("month_key", F.col("month")))
-    # Cluster rows by folder first, so each folder is written by one task
-    # (one file) instead of by every task. A folder holds one ticker-month of
-    # current bars: at most one row per source and hour, so no task is skewed.
-    out = out.repartition("symbol_key", "month_key")
+    # Cluster rows by folder first (a rebalance: adaptive execution splits a
+    # large folder over several tasks and merges small ones), so a folder gets
+    # a few files instead of one from every task.
+    out = out.hint("rebalance", "symbol_key", "month_key")
     version = table._next_version()
     path = table._data_path(version)
     out.write.partitionBy("symbol_key", "month_key").parquet(path)

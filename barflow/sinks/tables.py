@@ -257,6 +257,7 @@ class KeyedTable(_LoggedTable):
         path = self._data_path(version)
         rows = rows.select(*self.schema.fieldNames()).checkpoint()
         (rows.withColumn("_part", F.col(self.part_col).cast("string"))
+         .hint("rebalance", "_part")
          .write.mode("errorifexists").partitionBy("_part").parquet(path))
         written = {str(r[0]) for r in rows.select(self.part_col).distinct().collect()}
         for p in touched:
@@ -290,7 +291,10 @@ class KeyedTable(_LoggedTable):
         merged = merge(rows).select(*self.schema.fieldNames())
         version = len(log) + 1
         path = self._data_path(version)
+        # Rebalance by part: each part folder gets a few files, large parts
+        # are split over several tasks by adaptive execution.
         (merged.withColumn("_part", F.col(self.part_col).cast("string"))
+         .hint("rebalance", "_part")
          .write.mode("errorifexists").partitionBy("_part").parquet(path))
         for p in touched:
             parts[p] = f"{path}/_part={p}"
