@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import operator
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -114,18 +115,60 @@ def hours_after(c: Column | str, hours: Column | int) -> Column:
     return F.timestamp_add("HOUR", h, _col(c))
 
 
+_TWO_53 = float(2 ** 53)
+_TWO_63 = float(2 ** 63)
+
+
+def _shortest_integral(a: Column) -> Column:
+    """Shortest decimal that reads back as the double ``a``, for 2^53 <= a < 1e20.
+
+    Such doubles are integers. Their exact value is rounded half up to 1, 2,
+    ... 17 significant digits with exact decimal arithmetic, and the first
+    rounding that converts back to the same double is the shortest text
+    (17 digits always do).
+    """
+    dec = "decimal(38,0)"
+    exact = F.when(a < F.lit(_TWO_63), a.cast("long").cast(dec)).otherwise(
+        (a / F.lit(1024.0)).cast("long").cast(dec) * F.lit(Decimal(1024)).cast(dec))
+    digits = F.length(exact.cast("string"))
+
+    def rounded(d: Column) -> Column:
+        k = digits - d
+        q = F.pow(F.lit(10.0), F.greatest(k, F.lit(0))).cast(dec)
+        t = (exact + q / F.lit(2)).cast(dec)
+        return F.when(k <= 0, exact).otherwise((t - F.pmod(t, q)).cast(dec))
+
+    # A rounding that reads back also does at more digits, so the common
+    # cases (16 or 17 digits) are settled by plain expressions; only when 15
+    # digits read back are shorter lengths searched.
+    c15, c16, c17 = (rounded(F.lit(d)) for d in (15, 16, 17))
+    shorter = F.filter(F.transform(F.sequence(F.lit(1), F.lit(15)), rounded),
+                       lambda r: r.cast("double") == a)
+    return (F.when(c15.cast("double") == a, F.coalesce(F.try_element_at(shorter, F.lit(1)), c15))
+            .when(c16.cast("double") == a, c16)
+            .otherwise(c17))
+
+
 def to_price_decimal(c: Column | str, precision: int = 38, scale: int = 18) -> Column:
     """A double price as an exact decimal.
 
     The value is the shortest decimal text that reads back as the same
     double, rounded half away from zero to ``scale`` places (so 1e-19 gives
     0). NaN, infinities and NULL give NULL; a magnitude that does not fit
-    fails the job rather than being silently nulled.
+    fails the job rather than being silently nulled. Spark's own cast is
+    used below 2^53; above it (where doubles are integers) the shortest
+    digits are found by :func:`_shortest_integral`, because the cast there
+    keeps more digits than needed.
     """
     c = _col(c)
+    target = f"decimal({precision},{scale})"
     limit = 10.0 ** (precision - scale)
-    return (F.when(~finite(c), F.lit(None).cast(f"decimal({precision},{scale})"))
-            .when(F.abs(c) >= limit,
+    a = F.abs(c)
+    big = _shortest_integral(a)
+    big = F.when(c < 0, -big).otherwise(big)
+    return (F.when(~finite(c), F.lit(None).cast(target))
+            .when(a >= limit,
                   F.raise_error(F.concat(F.lit("price out of decimal range: "), c.cast("string")))
-                  .cast(f"decimal({precision},{scale})"))
-            .otherwise(c.cast(f"decimal({precision},{scale})")))
+                  .cast(target))
+            .when(a >= F.lit(_TWO_53), big.cast(target))
+            .otherwise(c.cast(target)))

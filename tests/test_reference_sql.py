@@ -55,3 +55,11 @@ def test_job_matches_reference_sql(spark, tables, name, scale):
     job, sql = PAIRS[name]
     folder = tables[scale]
     assert_same_rows(job(spark, folder).collect(), duck(folder).sql(sql).fetchall())
+
+
+@pytest.mark.parametrize("name", ["price_to_decimal", "curated_snapshot_diff"])
+def test_decimal_jobs_match_on_absurd_prices(spark, tables, name):
+    # The largest tables hold closes near 1e17, where doubles are integers.
+    job, sql = PAIRS[name]
+    folder = tables["sf0.1"]
+    assert_same_rows(job(spark, folder).collect(), duck(folder).sql(sql).fetchall())
