@@ -80,8 +80,8 @@ def return_correlation(returns: DataFrame, min_hours: int = 100,
     not change) so the sums stay accurate.
     """
     ship_package()
-    means = returns.groupBy(*SERIES).agg(F.avg("log_return").alias("mu"))
-    x = (returns.join(means, list(SERIES))
+    mu = F.avg("log_return").over(Window.partitionBy(*SERIES))
+    x = (returns.withColumn("mu", mu)
          .select("source", "symbol", epoch_hours("datetime").alias("h"),
                  (F.col("log_return") - F.col("mu")).alias("x"),
                  F.floor(epoch_hours("datetime") / block_hours).alias("block")))
@@ -115,9 +115,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     """
     both = (edges.select("source", F.col("symbol_a").alias("u"), F.col("symbol_b").alias("v"))
             .unionByName(edges.select("source", F.col("symbol_b").alias("u"),
-                                      F.col("symbol_a").alias("v")))).checkpoint()
-    labels = nodes.select("source", F.col("symbol").alias("u"), F.col("symbol").alias("label"))
-    labels = labels.checkpoint()
+                                      F.col("symbol_a").alias("v")))).cache()
+    labels = nodes.select("source", F.col("symbol").alias("u"),
+                          F.col("symbol").alias("label")).cache()
     for round_no in range(1, max_rounds + 1):
         offers = (both.join(labels.withColumnRenamed("u", "v"), ["source", "v"])
                   .select("source", "u", "label"))

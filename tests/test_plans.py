@@ -31,7 +31,10 @@ def test_window_reports_stay_in_the_jvm(spark, tables):
         assert "Python" not in p and "ArrowEval" not in p, job.__name__
 
 
-def test_returns_join_on_the_full_bar_key(spark, tables):
+def test_returns_read_raw_once_and_windows_share_one_shuffle(spark, tables):
     p = plan(bars.hourly_log_returns_job(spark, tables["sf0.01"]))
-    assert "Join" in p and "datetime" in p
-    assert "Window" not in p
+    assert p.count("FileScan") == 1 and "Join" not in p and "Window" in p
+    # Rolling volatility adds a window over the same series partitioning.
+    p = plan(bars.rolling_volatility_24h_job(spark, tables["sf0.01"]))
+    assert p.count("FileScan") == 1
+    assert p.count("Exchange hashpartitioning(source") == 2  # bar key, then series
