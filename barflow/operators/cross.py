@@ -124,11 +124,15 @@ def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
         new = (labels.unionByName(offers).groupBy("source", "u")
                .agg(F.min("label").alias("label")))
         new = new.checkpoint() if round_no % 4 == 0 else new.cache()
+        # A full count (not a limited one) materializes every cached
+        # partition of this round before the previous round is released.
         changed = (new.join(labels.withColumnRenamed("label", "old"), ["source", "u"])
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
+                   .filter(F.col("label") != F.col("old")).count())
+        labels.unpersist()
         labels = new
         if changed == 0:
             break
+    both.unpersist()
     sizes = labels.groupBy("source", "label").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return (labels.join(sizes, ["source", "label"])
             .select("source", F.col("u").alias("symbol"), F.col("label").alias("group_id"), "size"))
