@@ -119,7 +119,7 @@ def upsert_current(table: KeyedTable, raw_batch: DataFrame, tag: str | None = No
     batch = (current_bars(raw_batch)
              .withColumn("month", F.trunc(F.to_date("datetime"), "MM")))
     return table.upsert(batch, lambda rows: merge_latest(rows).withColumn(
-        "month", F.trunc(F.to_date("datetime"), "MM")), tag=tag)
+        "month", F.trunc(F.to_date("datetime"), "MM")), tag=tag, batch_is_merged=True)
 
 
 def current_table(spark: SparkSession, root: str) -> KeyedTable:

@@ -267,12 +267,15 @@ class KeyedTable(_LoggedTable):
                 current.pop(p, None)
         return self._commit(version, "replace", parts=current, tag=tag)
 
-    def upsert(self, batch: DataFrame, merge, tag: str | None = None) -> dict | None:
+    def upsert(self, batch: DataFrame, merge, tag: str | None = None,
+               batch_is_merged: bool = False) -> dict | None:
         """Merge ``batch`` into the table with ``merge(rows) -> one row per key``.
 
         ``merge`` must be order-insensitive and idempotent (merging a row
         twice changes nothing), so replaying a batch is harmless. A batch
-        whose ``tag`` is already committed is skipped.
+        whose ``tag`` is already committed is skipped. With ``batch_is_merged``
+        (the batch already holds one row per key), a batch touching only parts
+        without earlier rows is written as it is, without merging again.
         """
         log = self.log()
         if tag is not None and any(e["tag"] == tag for e in log):
@@ -288,7 +291,8 @@ class KeyedTable(_LoggedTable):
             old = self._read_paths(old_paths).filter(
                 F.col(self.part_col).cast("string").isin(touched))
             rows = old.unionByName(batch)
-        merged = merge(rows).select(*self.schema.fieldNames())
+        merged = (batch if batch_is_merged and not old_paths else merge(rows)).select(
+            *self.schema.fieldNames())
         version = len(log) + 1
         path = self._data_path(version)
         # Rebalance by part: each part folder gets a few files, large parts
