@@ -316,7 +316,3 @@ def point_catalog_table(spark: SparkSession, name: str, path: str,
     else:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
         spark.catalog.refreshTable(name)
-
-
-def dumps(entry: dict) -> str:
-    return json.dumps(entry, default=str, sort_keys=True)
