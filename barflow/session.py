@@ -1,37 +1,28 @@
-"""Session settings and the shared work folder the jobs write into."""
+"""The shared work folder the jobs write into."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for. AQE coalesces small shuffles, splits
-# skewed join partitions and turns a join into a broadcast only after it has
-# measured the small side at runtime.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share for intermediate tables.
 
-    When the session names none (a local test run), a fresh folder is made
-    and registered as the checkpoint folder, so ``DataFrame.checkpoint`` and
-    the jobs' own tables use the same place.
+    It is the session's checkpoint folder, named by ``spark.checkpoint.dir`` or
+    set with ``setCheckpointDir``. Only a local session without one gets a
+    fresh folder on this machine; a cluster must name its own, because files
+    on one machine's disk are invisible to the others.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="barflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
