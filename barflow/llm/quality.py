@@ -21,50 +21,29 @@ TRUSTED_TEXTS = 20_000
 #: Mean log-ratio per n-gram below which a text is rejected.
 LOWEST_RATIO = -0.05
 
-_SPACE = r"[\x20\x09-\x0D]+"
-_SYMBOLS = "#*$%&|<>"
+_SYMBOLS = "[#*$%&|<>]+"
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is worked out once, however often it is named."""
-    return F.transform(F.array(value), body)[0]
+def spaced(text: Column) -> Column:
+    """The text cut at every white-space character; a null text is empty."""
+    text = F.coalesce(text, F.lit(""))
+    for space in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")
 
 
 def words(text: Column) -> Column:
     """The text's words; a null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SPACE), "")
+    return F.array_remove(spaced(text), "")
 
 
-def repeated_words(hashes: Column) -> Column:
-    """How many words stand in a window of three words that the text holds more than once.
-
-    The windows' hashes are sorted, with their places, so that equal ones are
-    neighbours; each repeated window then covers the words up to the next one.
-    """
-    def covered(places: Column) -> Column:
-        gaps = F.transform(places, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - p, F.lit(3))))
-        return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap)
-
-    def repeated(windows: Column) -> Column:
-        same = lambda w, i: F.coalesce(F.get(windows, i)["hash"] == w["hash"], F.lit(False))
-        return F.transform(F.filter(windows, lambda w, i: same(w, i - 1) | same(w, i + 1)), lambda w: w["at"])
-
-    windows = F.transform(
-        F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
-        lambda h, i: F.struct(F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("hash"),
-                              i.cast("long").alias("at")))
-    return _let(F.sort_array(windows), lambda w: _let(F.sort_array(repeated(w)), covered))
+def word_bucket(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(BUCKETS - 1).cast("int")
 
 
-def grams(hashes: Column) -> Column:
-    """Buckets of the words and of the pairs of neighbouring words."""
-    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
-                        lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
-    return F.transform(F.concat(hashes, pairs), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
-
-
-def word_hashes(text: Column) -> Column:
-    return F.transform(words(text), lambda w: F.xxhash64(w))
+def pair_bucket(word: Column, following: Column) -> Column:
+    """The bucket of two neighbouring words, or of a text's last word and nothing."""
+    return F.xxhash64(F.xxhash64(word), F.xxhash64(following)).bitwiseAND(BUCKETS - 1).cast("int")
 
 
 def trusted_ids(labels: DataFrame, most: int = TRUSTED_TEXTS) -> DataFrame:
@@ -86,8 +65,13 @@ def gram_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
     """
     # At most about TRUSTED_TEXTS ids, whatever the size of the tables.
     trusted = F.broadcast(trusted_ids(labels).withColumn("trusted", F.lit(1)))
+    pair = F.arrays_zip(F.col("words").alias("word"), F.slice("words", 2, F.size("words")).alias("following"))
     seen = (docs.select("doc_id", "text").join(trusted, "doc_id", "left")
-            .select("trusted", F.explode(_let(word_hashes(F.col("text")), grams)).alias("bucket"))
+            .select("trusted", words(F.col("text")).alias("words"))
+            .select("trusted", F.explode(pair).alias("pair"))
+            .select("trusted", F.explode(F.array(word_bucket(F.col("pair.word")),
+                                                 pair_bucket(F.col("pair.word"), F.col("pair.following"))))
+                    .alias("bucket"))
             .groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")).collect())
     everywhere, target = [1] * BUCKETS, [1] * BUCKETS
     for bucket, total, good in seen:
@@ -109,25 +93,48 @@ def rate_quality(docs: DataFrame, ratios: list[float], lowest: float = LOWEST_RA
     A null text counts as empty. Columns named like the new ones are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     # The ratios reach the tasks as one constant.
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
-
-    def measured(hashes: Column) -> Column:
-        total = _let(grams(hashes), lambda found: F.aggregate(
-            found, F.lit(0.0), lambda total, bucket: total + F.get(table, bucket)) / F.size(found))
-        return F.struct(F.size(hashes).cast("long").alias("n_words"),
-                        repeated_words(hashes).alias("n_repeat_words"), total.alias("trust"))
-
-    rated = docs.withColumns({
-        "_found": _let(word_hashes(F.col("text")), measured),
-        "word_chars": F.length(F.translate(text, " \t\n\x0b\x0c\r", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")})
+    following = lambda i: F.get("_hashes", i + 1)
+
+    def ratio(word: Column, i: Column) -> Column:
+        pair = F.xxhash64(word, following(i)).bitwiseAND(BUCKETS - 1).cast("int")
+        return F.get(table, word.bitwiseAND(BUCKETS - 1).cast("int")) + F.get(table, pair)
+
+    # Each window of three words becomes one number: its hash above, its place
+    # in the text below. Sorting brings equal windows together.
+    def window(word: Column, i: Column) -> Column:
+        found = F.shiftrightunsigned(F.xxhash64(word, following(i), F.get("_hashes", i + 2)), 1)
+        return found.bitwiseAND(-F.col("_places")).bitwiseOR(i)
+
+    equal = lambda one, other: one.bitwiseXOR(other) < F.col("_places")
+    repeated = F.filter("_windows", lambda w, i: (equal(w, F.get("_windows", i - 1))
+                                                  | equal(w, F.get("_windows", i + 1))))
+    # A repeated window covers its three words, or those up to the next one.
+    covered = F.transform("_repeated", lambda at, i: F.least(F.lit(3), F.get("_repeated", i + 1) - at))
+    total = lambda values, zero: F.aggregate(values, zero, lambda sum_, value: sum_ + value)
+    n_words = F.size("_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (rated.withColumns({name: F.col("_found")[name] for name in ("n_words", "n_repeat_words", "trust")})
-            .drop("_found").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("trust") >= lowest)))
+    return (docs
+            .withColumns({"_parts": spaced(F.col("text")),
+                          "_lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))})
+            .withColumn("_words", F.array_remove("_parts", ""))
+            .withColumns({"_hashes": F.transform("_words", lambda word: F.xxhash64(word)),
+                          "_places": F.coalesce(F.call_function(
+                              "shiftleft", F.lit(1).cast("long"), F.length(F.bin(n_words))), F.lit(1).cast("long")),
+                          "n_words": n_words.cast("long"),
+                          "word_chars": (F.length(text) + 1 - F.size("_parts")).cast("long"),
+                          "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, _SYMBOLS, ""))).cast("long"),
+                          "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
+            .withColumns({"_windows": F.sort_array(F.transform(
+                              F.slice("_hashes", 1, F.greatest(n_words - 2, F.lit(0))), window)),
+                          "trust": total(F.transform("_hashes", ratio), F.lit(0.0)) / (2 * n_words)})
+            .withColumn("_repeated", F.sort_array(F.transform(
+                repeated, lambda w: w.bitwiseAND(F.col("_places") - 1))))
+            .withColumn("n_repeat_words", total(covered, F.lit(0).cast("long")))
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("trust") >= lowest))
+            .drop("_parts", "_words", "_lines", "_hashes", "_places", "_windows", "_repeated"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
