@@ -13,13 +13,10 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes that are hashed at once.
-_SPAN = 1 << 20
+_SPAN = 1 << 15
 
-_random = np.random.default_rng(20)
-_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_VALUES[65:91] = _VALUES[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Folds A-Z to a-z and ASCII white space to 0.
+_FOLD = bytes(0 if b in b" \t\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b or 1 for b in range(256))
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -61,7 +58,8 @@ def hashed_words(column: pa.Array) -> Words:
     # Where a word may begin or end: next to white space and between texts.
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    space = _IS_SPACE[data]
+    data = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
+    space = data == 0
     edge[1:] |= space
     starts = np.flatnonzero(edge[:-1] & ~space)
     edge[:-1] |= space
@@ -77,7 +75,7 @@ def hashed_words(column: pa.Array) -> Words:
         else:
             part = data[base:stops[upto - 1]]
             sums = np.zeros(len(part) + 1, np.uint64)
-            np.cumsum(_VALUES[part] * _UP[:len(part)], out=sums[1:])
+            np.cumsum(part * _UP[:len(part)], out=sums[1:])
             begin = starts[done:upto] - base
             hashes[done:upto] = (sums[stops[done:upto] - base] - sums[begin]) * _DOWN[begin]
         done = upto
@@ -90,6 +88,6 @@ def _long_word(data: np.ndarray) -> np.uint64:
     total, scale = 0, 1
     for at in range(0, len(data), _SPAN):
         part = data[at:at + _SPAN]
-        total += scale * int((_VALUES[part] * _UP[:len(part)]).sum(dtype=np.uint64))
+        total += scale * int((part * _UP[:len(part)]).sum(dtype=np.uint64))
         scale = scale * pow(_BASE, len(part), 1 << 64) % (1 << 64)
     return np.uint64(total % (1 << 64))
