@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from barflow.session import shared_root
 
+LINKS_PER_TASK = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node that has a link; a component is named by its smallest node.
@@ -23,20 +25,23 @@ def connected_components(links: DataFrame) -> DataFrame:
              .where("a <> b").distinct().checkpoint())
     before = None
     while True:
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+        # No step makes more links than twice what there are; few links need few tasks.
+        tasks = -(-state[0] // LINKS_PER_TASK) or 1
+        links = links.coalesce(tasks)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("low"))
         outward = (both.where("b > a").join(smallest, "a")
                    .select(F.col("b").alias("a"), F.least("a", "low").alias("b")))
         # Now each link leads from a node to a smaller one.
-        outward = outward.distinct().checkpoint()
+        outward = outward.coalesce(tasks).distinct().coalesce(tasks).checkpoint()
         smallest = outward.groupBy("a").agg(F.min("b").alias("low"))
         inward = outward.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = (inward.unionByName(smallest.withColumnRenamed("low", "b"))
-                 .where("a <> b").distinct().checkpoint())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
-            break
-        before = state
+        links = (inward.unionByName(smallest.withColumnRenamed("low", "b")).where("a <> b")
+                 .coalesce(tasks).distinct().coalesce(tasks).checkpoint())
     roots = links.select("b").distinct()
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(roots.select(F.col("b").alias("node"), F.col("b").alias("component"))))
