@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,12 @@ REMEMBERED_WORDS = 500_000
 
 _PUNCTUATION = ".,;:!?"
 
+# Byte-level vocabularies write each byte as one character: itself where it is
+# printable, else the next character from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARACTERS = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(256 + i) for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 def default_tokenizer() -> str:
     """The vocabulary file used when a caller names none, in the folder ``TOKENIZER_DIR``."""
@@ -35,16 +42,25 @@ class TextEncoder:
         self._by_word = ids("ab c1\n\td") == ids("ab") + ids("c1") + ids("d")
         self._folds_case = ids("AbC") == ids("abc")
         self._cuts_punctuation = ids("ab,") == ids("ab") + ids(",")
+        self._model = self._tokenizer.model
+        self._keeps_letters = all(ids(word) == self._letters(word.encode()) for word in ("abc", "\u00e9t\u00e9\u00df"))
 
     def _encode(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
+    def _letters(self, word: bytes) -> bytes:
+        """The ids of a word of lower-case letters, which needs no preparation."""
+        found = self._model.tokenize("".join([_BYTE_CHARACTERS[byte] for byte in word]))
+        return np.array([token.id for token in found], "<u4").tobytes()
+
     def _learn(self, word: bytes) -> bytes:
         text = word.decode()
         if (self._cuts_punctuation and len(text) > 1 and text[-1] in _PUNCTUATION
                 and text[-2].isalpha()):
             ids = (self._known.get(word[:-1]) or self._learn(word[:-1])) + self._encode(text[-1])
+        elif self._keeps_letters and text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            ids = self._letters(word)
         else:
             ids = self._encode(text)
         if len(self._known) < REMEMBERED_WORDS:
