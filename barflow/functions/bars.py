@@ -21,10 +21,10 @@ MICROS_PER_HOUR = 3_600_000_000
 # six digits and a zone ('Z' or +HH:MM / -HH:MM) that is dropped.
 DATETIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
 # A decimal or scientific number, or inf / Infinity, with an optional sign.
-NUMBER_PATTERN = r"^[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|inf|Infinity)$"
+NUMBER_PATTERN = r"^[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|inf|Infinity)\z"
 # Leading and trailing white space of a ticker.
 _EDGE_SPACE = r"^\s+|\s+$"
 

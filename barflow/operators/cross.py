@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barflow.functions import epoch_hours, positive_finite
+from barflow.operators.graph import connected_components
 from barflow.udfs import ship_package
 
 SERIES = ("source", "symbol")
@@ -102,40 +103,20 @@ def return_correlation(returns: DataFrame, min_hours: int = 100,
                        corr.alias("correlation"))
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of an undirected graph per source, by min-label propagation.
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph per source.
 
     ``nodes``: ``source, symbol``; ``edges``: ``source, symbol_a, symbol_b``.
-    Each round every node takes the smallest label among itself and its
-    neighbours (one join and one aggregation); rounds stop when no label
-    changes, after at most the graph's diameter. Labels are cached each round
-    and checkpointed every few rounds, so the plan stays short and a lost
-    executor recomputes at most a few rounds. Output: ``source, symbol,
-    group_id`` (the smallest symbol of the component) and ``size``.
+    Output: ``source, symbol, group_id`` (the smallest symbol of the
+    component) and ``size``.
     """
-    both = (edges.select("source", F.col("symbol_a").alias("u"), F.col("symbol_b").alias("v"))
-            .unionByName(edges.select("source", F.col("symbol_b").alias("u"),
-                                      F.col("symbol_a").alias("v")))).cache()
-    labels = nodes.select("source", F.col("symbol").alias("u"),
-                          F.col("symbol").alias("label")).cache()
-    for round_no in range(1, max_rounds + 1):
-        offers = (both.join(labels.withColumnRenamed("u", "v"), ["source", "v"])
-                  .select("source", "u", "label"))
-        new = (labels.unionByName(offers).groupBy("source", "u")
-               .agg(F.min("label").alias("label")))
-        new = new.checkpoint() if round_no % 4 == 0 else new.cache()
-        # A full count (not a limited one) materializes every cached
-        # partition of this round before the previous round is released.
-        changed = (new.join(labels.withColumnRenamed("label", "old"), ["source", "u"])
-                   .filter(F.col("label") != F.col("old")).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    both.unpersist()
-    sizes = labels.groupBy("source", "label").agg(F.count(F.lit(1)).cast("int").alias("size"))
-    return (labels.join(sizes, ["source", "label"])
-            .select("source", F.col("u").alias("symbol"), F.col("label").alias("group_id"), "size"))
+    node = lambda symbol: F.struct("source", F.col(symbol).alias("symbol"))
+    found = (connected_components(edges.select(node("symbol_a").alias("a"), node("symbol_b").alias("b")))
+             .select("node.source", "node.symbol", F.col("component.symbol").alias("group_id")))
+    grouped = (nodes.join(found, ["source", "symbol"], "left")
+               .withColumn("group_id", F.coalesce("group_id", "symbol")).checkpoint())
+    sizes = grouped.groupBy("source", "group_id").agg(F.count(F.lit(1)).cast("int").alias("size"))
+    return grouped.join(sizes, ["source", "group_id"]).select("source", "symbol", "group_id", "size")
 
 
 def correlated_groups(returns: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barflow.session import shared_root
+
 _ROW_BITS = 33  # monotonically_increasing_id: partition index above bit 33
 
 
-def with_consecutive_ids(df: DataFrame, start: int, name: str = "id",
-                         stable_input: bool = False) -> tuple[DataFrame, int]:
+def with_consecutive_ids(df: DataFrame, start: int, name: str = "id") -> tuple[DataFrame, int]:
     """Number the rows ``start + 1 .. start + n`` in no particular order.
 
-    The frame is checkpointed first so its partitions are fixed, unless
-    ``stable_input`` says they already are (a projection of Parquet files
-    with no shuffle: every evaluation, and every retried task, reads the same
-    rows in the same order), which saves writing the rows once. Then each
+    The frame is checkpointed first: how a scan is split into partitions
+    depends on the number of cores, which may change between counting rows
+    and writing them, while a checkpoint's partitions stay. Then each
     partition's row count (one small row per partition) gives the partition's
     offset, and a row's id is ``start + offset + its position``. Data rows are
     never shuffled or sorted; the only broadcast is the per-partition offset
     table, whose size is bounded by the partition count. Returns the numbered
     frame and the highest id issued (``start`` when empty).
     """
-    fixed = df if stable_input else df.checkpoint()
-    mid = fixed.withColumn("_mid", F.monotonically_increasing_id())
+    shared_root(df.sparkSession)
+    mid = df.checkpoint().withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright("_mid", _ROW_BITS)
     # One row per partition: bounded by the partition count, not the data.
     counts = sorted(tuple(r) for r in mid.groupBy(part.alias("_p")).count().collect())

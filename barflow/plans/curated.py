@@ -42,18 +42,13 @@ def curated_rows(raw: DataFrame) -> DataFrame:
 def refresh_curated(raw: DataFrame, curated: SnapshotTable) -> dict:
     """Rebuild curated from the whole of ``raw`` and publish it as the new snapshot.
 
-    ``raw`` must be a scan of Parquet files (such as a table's ``read()``),
-    possibly filtered or projected, but not shuffled.
-
     Ids continue after the highest id recorded with the current snapshot and
     the new highest id is recorded with the new one, so numbering survives a
     refresh that wrote no rows. Nothing becomes visible unless every step
     succeeds.
     """
     start = curated.max_id() or 0
-    # ``raw`` is read from Parquet files and only projected here, so its
-    # partitions are stable and need no checkpoint before numbering.
-    numbered, top = with_consecutive_ids(curated_rows(raw), start, stable_input=True)
+    numbered, top = with_consecutive_ids(curated_rows(raw), start)
     return curated.publish(numbered.select("id", "date", "price_usd"), max_id=top)
 
 
@@ -156,8 +151,11 @@ def reattach_curated(spark: SparkSession, attempts: DataFrame, table: str,
 
 
 def reattach_latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated snapshot readers should see after a restart."""
-    return latest_snapshot(load_runs(spark, tables_dir))
+    """Point the catalog's curated table at the snapshot readers should see after a restart."""
+    root = work_dir(spark, "reattach")
+    database = f"bars_{root.rsplit('-', 1)[-1]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return reattach_curated(spark, load_runs(spark, tables_dir), f"{database}.curated", base_dir=root)
 
 
 RUN_HISTORY_REPORT_SQL = """

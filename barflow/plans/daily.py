@@ -134,7 +134,8 @@ def daily_bar_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily load over all downloaded archives; return curated after the last run."""
     root = work_dir(spark, "daily_bar_load")
     base = tables_dir.rstrip("/")
-    raw, curated = ensure_tables(spark, root, raw_seed=f"{base}/raw_bars.parquet",
+    raw, curated = ensure_tables(spark, root, f"bars_{root.rsplit('-', 1)[-1]}",
+                                 raw_seed=f"{base}/raw_bars.parquet",
                                  curated_seed=f"{base}/curated_prices.parquet")
     run_daily_load(spark, price_archives(spark, tables_dir), raw, curated, root)
     return curated.read()

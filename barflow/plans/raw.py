@@ -229,10 +229,13 @@ def symbol_folder_key(symbol: F.Column) -> F.Column:
         F.concat(F.lit("x-"), F.sha2(symbol.cast("binary"), 256).substr(1, 32)))
 
 
+def export_rows(current: DataFrame) -> DataFrame:
+    return current.withColumn("month", F.trunc(F.to_date("datetime"), "MM")).select(*EXPORT_COLUMNS)
+
+
 def export_partitioned(current: DataFrame, table: SnapshotTable) -> dict:
     """Publish current bars as Parquet partitioned by ticker and month, replacing the old export."""
-    out = (current.withColumn("month", F.trunc(F.to_date("datetime"), "MM"))
-           .select(*EXPORT_COLUMNS)
+    out = (export_rows(current)
            .withColumn("symbol_key", symbol_folder_key(F.col("symbol")))
            .withColumn("month_key", F.col("month")))
     # Cluster rows by folder first (a rebalance: adaptive execution splits a
@@ -247,7 +250,8 @@ def export_partitioned(current: DataFrame, table: SnapshotTable) -> dict:
 
 def raw_partitioned_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish current bars partitioned by asset and month; return them read back."""
-    table = SnapshotTable(spark, f"{work_dir(spark, 'raw_export')}/export")
-    export_partitioned(current_bars(raw_bars(spark, tables_dir)), table)
+    current = current_bars(raw_bars(spark, tables_dir))
+    table = SnapshotTable(spark, f"{work_dir(spark, 'raw_export')}/export", export_rows(current).schema)
+    export_partitioned(current, table)
     return table.read().select(*EXPORT_COLUMNS)
 

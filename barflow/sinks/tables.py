@@ -2,7 +2,7 @@
 
 Layout of a table folder::
 
-    <root>/data/v=000000007/...parquet   data written by commit 7
+    <root>/data/v=000000007-<attempt>/...parquet   data written by commit 7
     <root>/_log/000000007.json           its commit record (one JSON line)
 
 A commit record is written only after the data job has committed, so it
@@ -108,7 +108,8 @@ class _LoggedTable:
         return (log[-1]["version"] + 1) if log else 1
 
     def _data_path(self, version: int) -> str:
-        return f"{self.root}/data/v={version:09d}"
+        """A folder of its own for every attempt, so that what a failed one left is never in the way."""
+        return f"{self.root}/data/v={version:09d}-{uuid.uuid4().hex[:8]}"
 
     def _commit(self, version: int, kind: str, paths=None, parts=None, tag=None,
                 max_id=None, rows=None) -> dict:

@@ -36,7 +36,7 @@ ARCHIVE_MEMBERS = T.StructType([
 def _unsafe(name: str) -> bool:
     """An absolute member path, or one with a '..' segment."""
     parts = name.replace("\\", "/").split("/")
-    absolute = name.startswith(("/", "\\")) or (len(name) > 1 and name[1] == ":")
+    absolute = name.startswith(("/", "\\")) or name[1:3] in (":/", ":\\")
     return absolute or ".." in parts
 
 
@@ -58,11 +58,12 @@ def inspect_archive(payload: bytes | None):
         return "not_zip", []
     try:
         with zipfile.ZipFile(io.BytesIO(payload)) as zf:
+            names = [i.filename for i in zf.infolist()]
             files = [(i.filename, zf.read(i)) for i in zf.infolist() if not i.is_dir()]
     except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, EOFError, OSError,
             NotImplementedError, ValueError, RuntimeError):
         return "damaged", []
-    if any(_unsafe(name) for name, _ in files):
+    if any(map(_unsafe, names)):
         return "unsafe_path", []
     return "ok", files
 

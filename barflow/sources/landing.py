@@ -54,13 +54,19 @@ def _split_records(content: bytes):
     """Yield the non-blank records of one CSV file as lists of field texts."""
     import csv
     import io
+    import re
 
     text = content.decode("utf-8", errors="replace")
     if text.startswith("\ufeff"):
         text = text[1:]
+    # Only LF and CRLF end a record, but the csv module also stops at a lone
+    # CR, so a character that the text doesn't hold stands in for it.
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text) if "\r" in text else ""
+    if stand_in:
+        text = re.sub(r"\r(?!\n)", stand_in, text)
     for fields in csv.reader(io.StringIO(text, newline="")):
         if fields:
-            yield fields
+            yield [field.replace(stand_in, "\r") for field in fields] if stand_in else fields
 
 
 def _header_positions(header: list[str], names=REQUIRED_COLUMNS) -> list[int | None]:

@@ -14,7 +14,7 @@ from barflow.plans.raw import current_table, upsert_current
 from barflow.schemas import MEASURES, RAW_BARS
 from barflow.operators.stats import exclusive_running_max
 from barflow.sinks import AppendTable, KeyedTable, SnapshotTable
-from barflow.streaming.common import arrivals, drain
+from barflow.streaming.common import arrivals, batch_tag, drain
 
 ALERTS = T.StructType([
     T.StructField("source", T.StringType()),
@@ -35,7 +35,7 @@ def upsert_stream(spark: SparkSession, source: str, root: str,
     table = current_table(spark, f"{root}/current")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(table, batch, tag=f"batch-{batch_id}")
+        upsert_current(table, batch, tag=batch_tag(spark, batch_id))
 
     drain(arrivals(spark, source, RAW_BARS, files_per_batch), process, f"{root}/_checkpoint")
     return table
@@ -59,7 +59,7 @@ def price_alert_stream(spark: SparkSession, source: str, root: str, threshold: f
     alerts = KeyedTable(spark, f"{root}/alerts", ALERTS, part_col="month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, batch_id)
         if alerts.entry_for(tag) is not None:
             return
         upsert_current(current, batch, tag=tag)
@@ -196,7 +196,7 @@ def daily_bars_stream(spark: SparkSession, source: str, root: str, delay_hours:
         daily.append(daily_ohlcv(bars))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, batch_id)
         if loads.entry_for(tag) is not None:
             return
         keyed = keyed_bars(batch).checkpoint()

@@ -17,6 +17,12 @@ def arrivals(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def batch_tag(spark: SparkSession, batch_id: int) -> str:
+    """A name for a micro-batch that no other stream, and no restart from an empty checkpoint, uses."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream or 'batch'}-{batch_id}"
+
+
 def drain(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
           name: str | None = None) -> None:
     """Process everything available now, batch by batch, then stop.

@@ -12,7 +12,7 @@ from barflow.schemas import LOADED_BARS, MEASURES
 from barflow.sinks import AppendTable
 from barflow.sources.archives import as_landed_files, check_archives, expand_archives
 from barflow.sources.landing import loadable_files
-from barflow.streaming.common import arrivals, drain
+from barflow.streaming.common import arrivals, batch_tag, drain
 
 QUARANTINE = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -47,7 +47,7 @@ def ingest_landing_stream(spark: SparkSession, source: str, schema: T.StructType
     quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, batch_id)
         if raw.entry_for(tag) is not None:
             return
         rows, rejected = load_files_with_quarantine(loadable_files(batch))
@@ -71,7 +71,7 @@ def ingest_archive_stream(spark: SparkSession, source: str, schema: T.StructType
     rejected = AppendTable(spark, f"{root}/rejected", ARCHIVE_REJECTS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = batch_tag(spark, batch_id)
         if raw.entry_for(tag) is not None:
             return
         archives = batch.checkpoint()
