@@ -128,7 +128,7 @@ def rate_quality(docs: DataFrame, ratios: list[float], lowest: float = LOWEST_RA
                           "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
             .withColumns({"_windows": F.sort_array(F.transform(
                               F.slice("_hashes", 1, F.greatest(n_words - 2, F.lit(0))), window)),
-                          "trust": total(F.transform("_hashes", ratio), F.lit(0.0)) / (2 * n_words)})
+                          "trust": total(F.transform("_hashes", ratio), F.lit(0.0)) / F.greatest(2 * n_words, F.lit(1))})
             .withColumn("_repeated", F.sort_array(F.transform(
                 repeated, lambda w: w.bitwiseAND(F.col("_places") - 1))))
             .withColumn("n_repeat_words", total(covered, F.lit(0).cast("long")))
