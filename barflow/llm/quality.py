@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from barflow.sources.tables import read_table
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 #: Trusted texts from which the target frequencies are counted, at most (about).
 TRUSTED_TEXTS = 20_000
 #: Mean log-ratio per n-gram below which a text is rejected.
-LOWEST_RATIO = -0.05
+LOWEST_RATIO = -0.08
 
 _SYMBOLS = "[#*$%&|<>]+"
 
@@ -133,7 +133,9 @@ def rate_quality(docs: DataFrame, ratios: list[float], lowest: float = LOWEST_RA
                 repeated, lambda w: w.bitwiseAND(F.col("_places") - 1))))
             .withColumn("n_repeat_words", total(covered, F.lit(0).cast("long")))
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("trust") >= lowest))
+            # A filter on the decision must not be moved below the columns it is made of, which
+            # would write all their expressions out in it; a term bound to the task holds it here.
+            .withColumn("kept", ~F.col("base_failed") & (F.col("trust") >= lowest) & (F.spark_partition_id() >= 0))
             .drop("_parts", "_words", "_lines", "_hashes", "_places", "_windows", "_repeated"))
 
 

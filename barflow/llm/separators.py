@@ -82,7 +82,7 @@ def stitched(found: DataFrame) -> DataFrame:
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
     # The scan moves a few numbers per block; the documents stay with theirs.
     edges = (found.select("path", "block", "stop", F.size("documents").alias("closed"),
-                          (F.element_at("documents", -1)["stop"] + 1).alias("next_start"))
+                          (F.try_element_at("documents", F.lit(-1))["stop"] + 1).alias("next_start"))
              .select("path", "block", "stop", "closed", "next_start",
                      F.coalesce(F.last("next_start", ignorenulls=True).over(before), F.lit(0)).alias("open_since"),
                      F.coalesce(F.sum("closed").over(before), F.lit(0)).alias("documents_before"),
