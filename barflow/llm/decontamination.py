@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from barflow.llm.words import Words, hashed_words
+from barflow.llm.words import SOME_TEXTS, Words, hashed_words
 from barflow.sources.tables import read_table
 
 #: Passages searched for in one pass over the documents; more of them take more passes.
@@ -219,8 +219,8 @@ def _leaks(passages: Passages) -> Column:
     @arrow_udf(f"array<{LEAK}>")
     def leaks(text: pa.Array) -> pa.Array:
         names = [field.name for field in kind]
-        return pa.array([[dict(zip(names, leak)) for leak in found.values()] for found in find_leaks(text, passages)],
-                        pa.list_(kind))
+        found = [leaks for at in range(0, len(text), SOME_TEXTS) for leaks in find_leaks(text.slice(at, SOME_TEXTS), passages)]
+        return pa.array([[dict(zip(names, leak)) for leak in own.values()] for own in found], pa.list_(kind))
 
     return leaks("text")
 

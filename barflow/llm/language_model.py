@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.language import held_out
-from barflow.llm.words import hashed_words
+from barflow.llm.words import hashed_words, some_at_a_time
 from barflow.session import shared_root
 from barflow.sources.tables import read_table
 
@@ -185,7 +185,7 @@ def train(docs: DataFrame, known: Vocabulary, mass: np.ndarray) -> Model:
         model = Model(*[part.copy() for part in start])
         squares = Model(*[np.zeros_like(part) for part in start])
         rng, seen = np.random.default_rng(TaskContext.get().partitionId()), 0
-        for batch in batches:
+        for batch in some_at_a_time(batches):
             hashes, endings, first = tokens(batch.column("text"))
             units, _ = token_units(hashes, endings, known)
             train_pass(model, squares, units, *contexts(units, first, end), noise, rng)
@@ -233,7 +233,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in some_at_a_time(batches):
             hashes, endings, first = tokens(batch.column("text"))
             units, place = token_units(hashes, endings, known)
             one, two = contexts(units, first, end)

@@ -7,11 +7,14 @@ sums over the text and no word becomes a Python object.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+#: Texts whose words are held at once where every word takes many bytes.
+SOME_TEXTS = 500
 #: Bytes that are hashed at once.
 _SPAN = 1 << 15
 
@@ -20,6 +23,13 @@ _FOLD = bytes(0 if b in b" \t\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b o
 _BASE = 0x9E3779B97F4A7C15
 
 
+def some_at_a_time(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``SOME_TEXTS``, without copying them."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SOME_TEXTS):
+            yield batch.slice(at, SOME_TEXTS)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[0] = 1
