@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the two columns ``a`` and ``b`` of any type that can be
     ordered; direction, repetition and links of a node to itself don't
-    matter. Two steps alternate until nothing changes: every node tells its
+    matter. Two steps alternate until all links lead to a smallest node: every node tells its
     larger neighbours, then its smaller ones, the smallest node it knows. The
     number of rounds grows with the logarithm of the longest chain, and each
     node's neighbours are reduced to a minimum before they are shuffled.
@@ -23,14 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared_root(links.sparkSession)
     links = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
              .where("a <> b").distinct().checkpoint())
-    before = None
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
+        # Done when every node has one link to a smaller node, and that node has none.
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                              F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+        size, unfinished = (ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count("*").alias("links"))
+                            .agg(F.sum("up"), F.max(F.expr("up > 0 AND links > 1"))).first())
+        if not unfinished:
             break
-        before = state
         # No step makes more links than twice what there are; few links need few tasks.
-        tasks = -(-state[0] // LINKS_PER_TASK) or 1
+        tasks = -(-size // LINKS_PER_TASK)
         links = links.coalesce(tasks)
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("low"))
@@ -41,6 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = outward.groupBy("a").agg(F.min("b").alias("low"))
         inward = outward.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = (inward.unionByName(smallest.withColumnRenamed("low", "b")).where("a <> b")
+                 .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .coalesce(tasks).distinct().coalesce(tasks).checkpoint())
     roots = links.select("b").distinct()
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
