@@ -16,11 +16,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from barflow.llm.words import SOME_TEXTS, Words, hashed_words
+from barflow.session import shared_root
 from barflow.sources.tables import read_table
 
 #: Passages searched for in one pass over the documents; more of them take more passes.
@@ -50,7 +53,7 @@ class Passages(NamedTuple):
     space: np.ndarray  # term to latent dimension
     places: np.ndarray  # of the passages, of length 1 before projection
     lengths: np.ndarray  # of the passages' TF-IDF vectors
-    has_term: np.ndarray  # which terms (and no term) each passage has
+    own_terms: list[np.ndarray]  # the terms of each passage
 
 
 def _term_numbers(words: Words, terms: np.ndarray) -> np.ndarray:
@@ -93,22 +96,63 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray
     return out[:-1], int(out[-1])
 
 
-def latent_space(vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, dimensions: int = DIMENSIONS,
+def weighed(column: pa.Array, terms: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """Each passage's terms, their TF-IDF values at a length of 1, and the length before."""
+    words = hashed_words(column)
+    for first, stop in zip(words.first[:-1], words.first[1:]):
+        own, times = np.unique(np.searchsorted(terms, words.hashes[first:stop]), return_counts=True)
+        values = times * weights[own]
+        length = float(np.linalg.norm(values))
+        yield own, values / (length or 1), length
+
+
+def _through_passages(items: DataFrame, terms: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The passages' TF-IDF matrix, transposed, times itself, times ``basis``.
+
+    Every task multiplies its own passages; the products are added up by term.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        product, seen = np.zeros_like(basis), np.zeros(len(terms), bool)
+        for batch in batches:
+            for own, values, _ in weighed(batch.column("text"), terms, weights):
+                product[own] += np.outer(values, values @ basis[own])
+                seen[own] = True
+        some = np.flatnonzero(seen)
+        for at in range(0, len(some), 1000):
+            part = some[at:at + 1000]
+            rows = pa.FixedSizeListArray.from_arrays(pa.array(product[part].reshape(-1)), basis.shape[1])
+            yield pa.RecordBatch.from_pydict({"term": pa.array(part, pa.int64()), "part": rows.cast(pa.list_(pa.float64()))})
+
+    total = Summarizer.sum(array_to_vector("part"))
+    added = (items.select("text").mapInArrow(multiply, "term long, part array<double>")
+             .groupBy("term").agg(vector_to_array(total).alias("total")).toArrow())
+    out = np.zeros_like(basis)
+    out[added["term"].to_numpy()] = added["total"].combine_chunks().flatten().to_numpy().reshape(-1, basis.shape[1])
+    return out
+
+
+def latent_space(items: DataFrame, terms: np.ndarray, weights: np.ndarray, dimensions: int = DIMENSIONS,
                  rounds: int = 2, seed: int = 5) -> np.ndarray:
-    """The leading right singular vectors of sparse rows, by a randomised decomposition."""
-    dimensions = min(dimensions, terms, len(vectors))
-    basis = np.random.default_rng(seed).normal(size=(terms, dimensions))
+    """The leading right singular vectors of the passages' TF-IDF matrix, by a randomised decomposition.
+
+    The matrix stays spread over the tasks; only the basis, of one row per
+    term, comes back to be made orthogonal.
+    """
+    basis = np.random.default_rng(seed).normal(size=(len(terms), min(dimensions, len(terms))))
     for _ in range(rounds):
-        product = np.zeros_like(basis)
-        for own, values in vectors:
-            product[own] += np.outer(values, values @ basis[own])
-        basis = np.linalg.qr(product)[0]
-    small = np.array([values @ basis[own] for own, values in vectors])
-    return (basis @ np.linalg.svd(small, full_matrices=False)[2].T).astype(np.float32)
+        basis = np.linalg.qr(_through_passages(items, terms, weights, basis))[0]
+    small = basis.T @ _through_passages(items, terms, weights, basis)
+    return (basis @ np.linalg.eigh(small)[1][:, ::-1]).astype(np.float32)
 
 
-def prepare(rows: list[tuple[int, str]], docs: DataFrame) -> Passages | None:
-    """Weighs the passages' terms over all documents. Passages without words are left out."""
+def prepare(items: DataFrame, docs: DataFrame) -> Passages | None:
+    """Weighs the passages' terms over all documents. Passages without words are left out.
+
+    ``items`` holds at most about ``PASSAGES_PER_PASS`` passages, which every task gets whole.
+    """
+    items = items.checkpoint()
+    rows = sorted((row["item_id"], row["text"]) for row in items.collect())
     words = hashed_words(pa.array([text for _, text in rows], pa.string()))
     cut = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
     kept = [i for i, own in enumerate(cut) if len(own)]
@@ -117,23 +161,16 @@ def prepare(rows: list[tuple[int, str]], docs: DataFrame) -> Passages | None:
     terms = np.unique(words.hashes)
     counts, total = document_frequencies(docs, terms)
     weights = np.log((total + 2) / (counts + 1))
-    vectors, lengths = [], []
-    for i in kept:
-        own, times = np.unique(np.searchsorted(terms, cut[i]), return_counts=True)
-        values = times * weights[own]
-        lengths.append(np.linalg.norm(values))
-        vectors.append((own, values / lengths[-1]))
-    space = latent_space(vectors, len(terms))
-    places = np.array([values @ space[own] for own, values in vectors], np.float32)
+    space = latent_space(items, terms, weights)
+    vectors = list(weighed(pa.array([rows[i][1] for i in kept]), terms, weights))
+    places = np.array([values @ space[own] for own, values, _ in vectors], np.float32)
     answers = []
     for i in kept:
         ends = [m.end() for m in _SENTENCE_END.finditer(rows[i][1])]
         answers.append(len(rows[i][1][:ends[-1]].encode().split()) if ends else 0)
-    has_term = np.zeros((len(kept), len(terms) + 1), bool)
-    for row, (own, _) in zip(has_term, vectors):
-        row[own] = True
     return Passages([rows[i][0] for i in kept], [cut[i] for i in kept], answers, terms, weights,
-                    float(weights.max()), space, places, np.array(lengths), has_term)
+                    float(weights.max()), space, places, np.array([length for *_, length in vectors]),
+                    [own for own, *_ in vectors])
 
 
 def common_words(wanted: np.ndarray, text: np.ndarray) -> int:
@@ -186,6 +223,7 @@ def _compare(words: Words, numbers: np.ndarray, passages: Passages, text: np.nda
     vectors = passages.space[np.minimum(terms, len(passages.terms) - 1)] * known[:, None]
     products = np.add.reduceat(vectors, begin) @ passages.places.T
     cosines = products / np.sqrt(energy)[:, None].clip(1e-9)
+    in_passage = np.zeros(len(passages.terms) + 1, bool)
     alike = (cosines >= LEAST_COSINE) & (products >= LEAST_COVER * passages.lengths)
     for window, item in zip(*np.nonzero(alike)):
         found, wanted = leaks[text[window]], passages.words[item]
@@ -196,7 +234,9 @@ def _compare(words: Words, numbers: np.ndarray, passages: Passages, text: np.nda
         high = min(words.first[text[window] + 1], stop[window] + len(wanted))
         # Only as much text as the passage takes, where most of its words are.
         hits = np.zeros(high - low + 1, np.int64)
-        np.cumsum(passages.has_term[item][numbers[low:high]], out=hits[1:])
+        in_passage[passages.own_terms[item]] = True
+        np.cumsum(in_passage[numbers[low:high]], out=hits[1:])
+        in_passage[passages.own_terms[item]] = False
         span = min(high - low, len(wanted) + len(wanted) // 4 + 2)
         there = hits[span:] - hits[:len(hits) - span]
         best = int(there.argmax())
@@ -232,13 +272,14 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     leaks, and a passage without words or id is not searched for; one that is
     listed twice is reported once. A column named ``leaks`` is replaced.
     """
+    shared_root(docs.sparkSession)
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     passes = max(1, -(-items.count() // PASSAGES_PER_PASS))
     found = F.array().cast(f"array<{LEAK}>")
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        passages = prepare(sorted((row["item_id"], row["text"]) for row in part.collect()), docs)
+        passages = prepare(part, docs)
         if passages:
             found = F.concat(found, _leaks(passages))
     return docs.withColumn("leaks", found)

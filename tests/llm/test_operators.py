@@ -173,11 +173,12 @@ def test_quality_counts_and_decisions(spark, docs, nothing, rows):
     assert set(quality.gram_ratios(docs, labels.limit(0))) == {0.0}
 
 
-def test_near_duplicates_equal_all_pairs(docs, nothing, rows):
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicates_equal_all_pairs(docs, nothing, rows, size):
     sets: dict[int, list[set]] = {}
     for number, text, _ in rows:
         words = WORD.findall(_lower(text))
-        own = {tuple(words[i:i + 4]) for i in range(len(words) - 3)} or ({tuple(words)} if words else set())
+        own = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
         sets.setdefault(number, []).append(own)
     group = {number: number for number in sets if number is not None}
     links = [(a, b) for a, b in combinations(sorted(group), 2) for x in sets[a] for y in sets[b]
@@ -186,7 +187,7 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, rows):
         for a, b in links:
             group[a] = group[b] = min(group[a], group[b])
     assert len(links) >= 3
-    found = near_duplicates.near_duplicates(docs).collect()
+    found = near_duplicates.near_duplicates(docs, size).collect()
     assert len(found) == len(rows)
     for row in found:
         assert row["n_shingles"] in {len(own) for own in sets[row["doc_id"]]}
