@@ -214,6 +214,19 @@ def test_reworded_benchmark_passages_are_found(spark, docs, nothing, rows):
     assert decontamination.with_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_copies_are_found_among_many_passages(spark, docs):
+    rng = random.Random(2)
+    made_up = lambda size: " ".join(f"w{rng.randrange(4000)}" for _ in range(size))
+    items = [(n, made_up(40)) for n in range(1200)]
+    copied = items[::100]
+    copies = spark.createDataFrame([(5000 + n, f"{made_up(90)} {text} {made_up(70)}") for n, text in copied],
+                                   "doc_id long, text string")
+    found = decontamination.with_leaks(docs.select("doc_id", "text").unionByName(copies),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], leak["item_id"], leak["overlap"]) for r in found for leak in r["leaks"]} == {
+        (5000 + n, n, 1.0) for n, _ in copied}
+
+
 def test_languages_of_held_out_texts(docs, nothing, rows):
     aside = language.held_out("doc_id", 4, 2)
     found = language.identify_languages(docs, docs.where(~aside)).withColumn("aside", aside).collect()
