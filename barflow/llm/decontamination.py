@@ -33,8 +33,8 @@ PIECES_PER_PASS = 20_000
 DIMENSIONS = 256
 #: Words from one window to the next, and the windows' sizes in such steps.
 STEP, SIZES = 8, (2, 4, 8)
-#: Words of a piece at most; for now every passage is one piece.
-PIECE = 1 << 30
+#: Words of a piece at most: those of the longest window.
+PIECE = STEP * SIZES[-1]
 #: Steps whose windows are held at once.
 SOME_STEPS = 2048
 #: Cosine from which a window is compared word by word.

@@ -214,11 +214,11 @@ def test_reworded_benchmark_passages_are_found(spark, docs, nothing, rows):
     assert decontamination.with_leaks(docs, benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
-def test_copies_are_found_among_many_passages(spark, docs):
+def test_copies_are_found_among_many_and_long_passages(spark, docs):
     rng = random.Random(2)
     made_up = lambda size: " ".join(f"w{rng.randrange(4000)}" for _ in range(size))
-    items = [(n, made_up(40)) for n in range(1200)]
-    copied = items[::100]
+    items = [(n, made_up(40)) for n in range(1200)] + [(n, made_up(n - 1900)) for n in range(2050, 2300, 50)]
+    copied = [*items[::100], *items[1200:]]
     copies = spark.createDataFrame([(5000 + n, f"{made_up(90)} {text} {made_up(70)}") for n, text in copied],
                                    "doc_id long, text string")
     found = decontamination.with_leaks(docs.select("doc_id", "text").unionByName(copies),
