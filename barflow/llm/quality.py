@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from barflow.sources.tables import read_table
 
-BUCKETS = 1 << 12
+BUCKETS = 1 << 14
+#: N-grams added to each bucket in the corpus's own proportion of trusted ones, so that few occurrences say little.
+PRIOR_GRAMS = 20
 #: Trusted texts from which the target frequencies are counted, at most (about).
 TRUSTED_TEXTS = 20_000
 #: Mean log-ratio per n-gram below which a text is rejected.
@@ -73,14 +75,14 @@ def gram_ratios(docs: DataFrame, labels: DataFrame) -> list[float]:
                                                  pair_bucket(F.col("pair.word"), F.col("pair.following"))))
                     .alias("bucket"))
             .groupBy("bucket").agg(F.count("*").alias("all"), F.count("trusted").alias("trusted")).collect())
-    everywhere, target = [1] * BUCKETS, [1] * BUCKETS
+    everywhere, target = [0] * BUCKETS, [0] * BUCKETS
     for bucket, total, good in seen:
-        everywhere[bucket] += total
-        target[bucket] += good
-    if sum(target) == BUCKETS:
+        everywhere[bucket] = total
+        target[bucket] = good
+    if not any(target):
         return [0.0] * BUCKETS
-    shift = math.log(sum(everywhere) / sum(target))
-    return [math.log(t / e) + shift for t, e in zip(target, everywhere)]
+    share = sum(target) / sum(everywhere)
+    return [math.log((t / share + PRIOR_GRAMS) / (e + PRIOR_GRAMS)) for t, e in zip(target, everywhere)]
 
 
 def rate_quality(docs: DataFrame, ratios: list[float], lowest: float = LOWEST_RATIO) -> DataFrame:

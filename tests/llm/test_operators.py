@@ -173,6 +173,16 @@ def test_quality_counts_and_decisions(spark, docs, nothing, rows):
     assert set(quality.gram_ratios(docs, labels.limit(0))) == {0.0}
 
 
+def test_many_good_texts_do_not_hide_a_few_bad_ones(spark):
+    rng = random.Random(6)
+    good = [(n, " ".join(f"good{rng.randrange(3000)}" for _ in range(100))) for n in range(2400)]
+    bad = [(5000 + n, " ".join(f"bad{i}" for i in range(100))) for n in range(5)]
+    texts = spark.createDataFrame(good + bad, "doc_id long, text string").repartition(4).checkpoint()
+    labels = spark.createDataFrame([(n, 1, 0) for n, _ in good], "doc_id long, quality int, toxic int")
+    found = quality.rate_quality(texts, quality.gram_ratios(texts, labels)).where("kept").select("doc_id").collect()
+    assert {r["doc_id"] for r in found} == {n for n, _ in good}
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicates_equal_all_pairs(docs, nothing, rows, size):
     sets: dict[int, list[set]] = {}
