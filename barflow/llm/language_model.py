@@ -76,7 +76,15 @@ def _ending_units(endings: np.ndarray) -> np.ndarray:
 def vocabulary(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
     """The most frequent words, and each unit's tokens and distinct words over the whole corpus."""
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(HELD_WORDS).toPandas()
+    # Words are taken by how often they occur, in steps of a few per cent, as far as about HELD_WORDS reach.
+    step = F.floor(16 * F.log2("count"))
+    reached, lowest = 0, 0
+    for at, words_ in sorted(counts.groupBy(step).agg(F.count("*")).collect(), reverse=True):
+        reached += words_
+        if reached > HELD_WORDS:
+            lowest = at + 1
+            break
+    top = counts.where(step >= lowest).toArrow().to_pandas().sort_values(["count", "word"], ascending=[False, True])
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     own = np.full(len(words), -1)
     own[:OWN_UNITS] = np.arange(min(len(words), OWN_UNITS))
