@@ -1,8 +1,7 @@
 """Checks a load applies to landed CSV files before appending anything.
 
-Given the text cells of :func:`barflow.sources.landing.scan_records` and the
-headers of :func:`barflow.sources.landing.scan_headers`, these operators bind
-columns, type records and classify whole files. All of it is built-in Spark:
+Given the text cells and headers that :mod:`barflow.sources.landing` reads,
+these operators bind columns, type records and classify whole files. All of it is built-in Spark:
 one aggregation per file id, no Python.
 """
 
@@ -51,7 +50,7 @@ def type_records(records: DataFrame) -> DataFrame:
     )
     bad_dt = F.col("_dt").isNull()
     bad_num = any_of(F.col(f"_{m}").isNull() for m in MEASURES)
-    valid = ~bad_dt & ~bad_num & (F.col("extra_fields") == 0)
+    valid = ~bad_dt & ~bad_num & (F.coalesce("extra_fields", F.lit(0)) == 0)
     return typed.select(
         *keep, "file_id", "record",
         valid.alias("valid"),
@@ -63,38 +62,26 @@ def type_records(records: DataFrame) -> DataFrame:
     )
 
 
-def classify_files(files: DataFrame, headers: DataFrame, typed: DataFrame) -> DataFrame:
-    """Status of each file: the first check it fails, else 'header_only' or 'ok'.
+def classify_files(typed: DataFrame) -> DataFrame:
+    """``file_id, run_id, path, status, records, bad_records`` of each file.
 
-    Order: zero_byte, missing_column, long_row, bad_datetime, bad_number,
-    header_only, ok. ``records`` counts data records and ``bad_records`` the
-    invalid ones. One row per file of ``files`` (``file_id, run_id, content``).
-    ``typed`` is the output of :func:`type_records` for those files.
+    ``typed`` is what :func:`type_records` makes of whole files as
+    ``scan_files`` reads them, carrying ``run_id`` and ``path``. The status is
+    the first check that a file fails (zero_byte, missing_column, long_row,
+    bad_datetime, bad_number), else header_only or ok. ``records`` counts data
+    records and ``bad_records`` the invalid ones.
     """
-    per_file = typed.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(~F.col("valid")).alias("bad_records"),
-        F.bool_or("long_row").alias("any_long"),
-        F.bool_or("bad_datetime").alias("any_bad_dt"),
-        F.bool_or("bad_number").alias("any_bad_num"),
-    )
-    bindings = header_bindings(headers).select("file_id", "bound")
-    base = files.select("file_id", "run_id", (F.octet_length("content") == 0).alias("zero"))
-    j = base.join(bindings, "file_id", "left").join(per_file, "file_id", "left")
-    records = F.coalesce(F.col("records"), F.lit(0)).cast("long")
-    status = (
-        F.when(F.col("zero"), "zero_byte")
-        .when(~F.coalesce(F.col("bound"), F.lit(False)), "missing_column")
-        .when(F.coalesce(F.col("any_long"), F.lit(False)), "long_row")
-        .when(F.coalesce(F.col("any_bad_dt"), F.lit(False)), "bad_datetime")
-        .when(F.coalesce(F.col("any_bad_num"), F.lit(False)), "bad_number")
-        .when(records == 0, "header_only")
-        .otherwise("ok")
-    )
-    return j.select(
-        "file_id", "run_id", status.alias("status"), records.alias("records"),
-        F.coalesce(F.col("bad_records"), F.lit(0)).cast("long").alias("bad_records"),
-    )
+    data = F.col("record") > 0
+    header = F.first("header", ignorenulls=True)
+    files = typed.groupBy("file_id").agg(
+        F.first("run_id").alias("run_id"), F.first("path").alias("path"), header.alias("header"),
+        F.count_if(data).alias("records"), F.count_if(data & ~F.col("valid")).alias("bad_records"),
+        *[F.bool_or(data & F.col(c)).alias(c) for c in ("long_row", "bad_datetime", "bad_number")])
+    bound = all_of(F.array_contains("header", name) for name in REQUIRED_COLUMNS)
+    status = (F.when(F.col("header").isNull(), "zero_byte").when(~bound, "missing_column")
+              .when(F.col("long_row"), "long_row").when(F.col("bad_datetime"), "bad_datetime")
+              .when(F.col("bad_number"), "bad_number").when(F.col("records") == 0, "header_only").otherwise("ok"))
+    return files.select("file_id", "run_id", "path", status.alias("status"), "records", "bad_records")
 
 
 def header_variants(headers: DataFrame) -> DataFrame:

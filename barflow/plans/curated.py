@@ -2,9 +2,9 @@
 
 Curated holds one row per raw bar: the bar's hour as ``date`` and its close
 as an exact decimal ``price_usd``, under surrogate ids that never repeat
-across refreshes. A refresh writes a whole new snapshot and publishes it in
-one commit record, so readers keep seeing the previous rows until it is done
-and a failed refresh changes nothing.
+across refreshes. A refresh adds the rows of new raw loads, or rebuilds the
+table where it doesn't follow from the raw one. Either way the change appears
+in one step, and a failed refresh changes nothing.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from pyspark.sql import functions as F
 from barflow.functions.bars import to_price_decimal
 from barflow.operators.ids import with_consecutive_ids
 from barflow.schemas import CURATED
-from barflow.session import work_dir
-from barflow.sinks import SnapshotTable
-from barflow.sinks.tables import point_catalog_table
+from barflow.sinks import LoadedTable, job_tables, point_table
 from barflow.sources.tables import curated_prices, load_runs, raw_bars
 
 CURATED_PROJECT_SQL = "SELECT datetime AS date, close AS price_usd FROM raw_bars"
@@ -39,17 +37,36 @@ def curated_rows(raw: DataFrame) -> DataFrame:
                       to_price_decimal("close").alias("price_usd"))
 
 
-def refresh_curated(raw: DataFrame, curated: SnapshotTable) -> dict:
-    """Rebuild curated from the whole of ``raw`` and publish it as the new snapshot.
+def _numbered(raw: DataFrame, curated: LoadedTable) -> tuple[DataFrame, int]:
+    """Curated rows with ids above all that were ever given out, the ``load`` of each, and the highest id now."""
+    rows = raw.select(F.col("datetime").alias("date"), to_price_decimal("close").alias("price_usd"), "load")
+    return with_consecutive_ids(rows, curated.last_id())
 
-    Ids continue after the highest id recorded with the current snapshot and
-    the new highest id is recorded with the new one, so numbering survives a
-    refresh that wrote no rows. Nothing becomes visible unless every step
-    succeeds.
+
+def rebuild_curated(raw: DataFrame, loads: list[str], curated: LoadedTable) -> None:
+    """Replaces all of curated by the rows of ``raw``, whose column ``load`` names their loads, in one step.
+
+    The highest id is kept even if there are no rows.
+    """
+    numbered, top = _numbered(raw, curated)
+    curated.replace(numbered, loads or ["none"], top)
+
+
+def refresh_curated(raw: LoadedTable, curated: LoadedTable) -> list[str]:
+    """Brings curated up to date with ``raw``, in one step; returns the raw loads whose rows it wrote.
+
+    If all of curated came from loads that raw still has, only the rows of
+    newer loads are added, else the table is rebuilt from all of raw.
     """
-    start = curated.max_id() or 0
-    numbered, top = with_consecutive_ids(curated_rows(raw), start)
-    return curated.publish(numbered.select("id", "date", "price_usd"), max_id=top)
+    have, known = raw.loads(), curated.loads()
+    if not known or not known.keys() <= have.keys():
+        rebuild_curated(raw.read_loads(), list(have), curated)
+        return list(have)
+    new = [load for load in have if load not in known]
+    if new:
+        numbered, top = _numbered(raw.read_loads().where(F.col("load").isin(new)), curated)
+        curated.show(curated.stage(numbered), new, dict.fromkeys(new, top))
+    return new
 
 
 PRICE_TO_DECIMAL_SQL = """
@@ -66,18 +83,18 @@ def price_to_decimal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "datetime", "close", to_price_decimal("close").alias("price_usd"))
 
 
-def attach_curated(spark: SparkSession, table: SnapshotTable, path: str) -> dict:
-    """Adopt an existing curated Parquet folder as the current snapshot, recording its top id."""
-    top = spark.read.parquet(path).agg(F.max("id")).first()[0]
-    return table.attach(path, max_id=int(top or 0))
+def keep_previous(curated: LoadedTable, rows: DataFrame) -> None:
+    """Fills a new curated table with the rows of an earlier one, whose ids it goes on from."""
+    curated.append(rows, "previous", rows.agg(F.max("id")).first()[0] or 0)
 
 
 def transform_curated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild curated from the whole raw table under new ids; return the new snapshot."""
-    table = SnapshotTable(spark, f"{work_dir(spark, 'transform_curated')}/curated", CURATED)
-    attach_curated(spark, table, f"{tables_dir.rstrip('/')}/curated_prices.parquet")
-    refresh_curated(raw_bars(spark, tables_dir), table)
-    return table.read()
+    """Rebuild curated from the whole raw table under new ids; return it."""
+    name, folder = job_tables(spark, "transform_curated")
+    curated = LoadedTable(spark, f"{name}_curated", f"{folder}/curated", CURATED)
+    keep_previous(curated, curated_prices(spark, tables_dir))
+    rebuild_curated(raw_bars(spark, tables_dir).withColumn("load", F.lit("first")), ["first"], curated)
+    return curated.read()
 
 
 # New pairs cast through text: the shortest decimal text of the double.
@@ -146,16 +163,14 @@ def reattach_curated(spark: SparkSession, attempts: DataFrame, table: str,
         path = chosen["snapshot_path"]
         if base_dir and not path.startswith("/") and "://" not in path:
             path = f"{base_dir.rstrip('/')}/{path}"
-        point_catalog_table(spark, table, path, CURATED)
+        point_table(spark, table, path, CURATED)
     return latest_snapshot(attempts)
 
 
 def reattach_latest_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point the catalog's curated table at the snapshot readers should see after a restart."""
-    root = work_dir(spark, "reattach")
-    database = f"bars_{root.rsplit('-', 1)[-1]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    return reattach_curated(spark, load_runs(spark, tables_dir), f"{database}.curated", base_dir=root)
+    name, _ = job_tables(spark, "reattach")
+    return reattach_curated(spark, load_runs(spark, tables_dir), f"{name}_curated", base_dir=tables_dir)
 
 
 RUN_HISTORY_REPORT_SQL = """

@@ -1,10 +1,9 @@
 """The daily job: archives to raw to curated, plus the archive reports.
 
-Each downloaded archive is one run. All archives of a batch are checked,
-unpacked and parsed in one pass of Spark jobs; then, in download order, each
-run that passed every check is appended to raw in one commit and curated is
-rebuilt from the whole of raw and published in one commit. A failed run is
-reported with its reason and changes nothing; later runs still load.
+Each downloaded archive is one run. All archives of a batch are unpacked, read
+and judged in one pass. Then, in download order, each run that passed every
+check becomes one load of raw, and curated follows in one step. A failed run
+is reported with its reason and changes nothing; later runs still load.
 """
 
 from __future__ import annotations
@@ -12,22 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from barflow.operators.validation import ACCEPTED_STATUSES
-from barflow.plans.curated import attach_curated, refresh_curated
-from barflow.plans.load import stage_landing
-from barflow.schemas import CURATED, MEASURES, RAW_BARS
-from barflow.session import work_dir
-from barflow.sinks import AppendTable, SnapshotTable
-from barflow.sources.archives import as_landed_files, check_archives, expand_archives
-from barflow.sources.landing import loadable_files
-from barflow.sources.tables import price_archives
-
-RUN_REPORT = T.StructType([
-    T.StructField("archive_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("detail", T.StringType()),
-])
+from barflow.plans.curated import keep_previous, refresh_curated
+from barflow.plans.load import judge_runs, stage_files
+from barflow.schemas import CURATED, MEASURES, RAW_BARS, RAW_DECIMAL, REJECTED
+from barflow.session import shared_root
+from barflow.sinks import LoadedTable, job_tables
+from barflow.sources.archives import UNPACKED, check_archives, is_loadable_member, unpack_archives
+from barflow.sources.tables import curated_prices, price_archives, raw_bars
 
 
 def archive_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,109 +27,95 @@ def archive_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_archives(price_archives(spark, tables_dir))
 
 
-def unpack(spark: SparkSession, archives: DataFrame, landing: AppendTable,
-           rejected: AppendTable) -> DataFrame:
-    """Unpack every archive into its own directory of the landed-files table.
+def unpack(archives: DataFrame, landing: LoadedTable, rejected: LoadedTable, batch: str | None = None) -> list[int]:
+    """Unpacks every sound archive into a load of its own in ``landing``; returns their ids, in download order.
 
-    Rejected archives are appended to ``rejected`` with their status and
-    leave no files. The members are written once (one commit), so later
-    steps and task retries never unpack again. Returns the landed files.
+    Archives are read once and their files written once. ``rejected`` gets the
+    others with their status.
     """
-    checks = check_archives(archives).checkpoint()
-    rejected.append(checks.filter(F.col("status") != "ok")
-                    .select("archive_id", "status", F.lit(None).cast("string").alias("detail")))
-    landing.append(as_landed_files(expand_archives(archives), archives))
-    return landing.read()
+    load = F.concat(F.lit("archive-"), F.col("archive_id").cast("string"))
+    folder = landing.stage(unpack_archives(archives).withColumn("load", load), spread=False)
+    found = archives.sparkSession.read.schema(UNPACKED).parquet(folder).where("member IS NULL").select("archive_id", "status")
+    rejected.append(found.where("status <> 'ok'").select(
+        F.col("archive_id").alias("run_id"), "status", F.lit(None).cast("string").alias("detail")), batch)
+    # One id per download.
+    sound = (archives.select("archive_id", "fetched_at").join(found.where("status = 'ok'"), "archive_id")
+             .orderBy("fetched_at", "archive_id").collect())
+    landing.show(folder, [f"archive-{row['archive_id']}" for row in sound])
+    return [row["archive_id"] for row in sound]
 
 
 def archive_expand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack each archive into a directory of its own; list the files each leaves."""
-    root = work_dir(spark, "archive_expand")
-    landed = unpack(spark, price_archives(spark, tables_dir), AppendTable(spark, f"{root}/landing"),
-                    AppendTable(spark, f"{root}/rejected", RUN_REPORT))
-    return landed.select(F.col("run_id").alias("archive_id"), "member",
-                         F.octet_length("content").cast("long").alias("size_bytes"))
+    name, folder = job_tables(spark, "archive_expand")
+    landing = LoadedTable(spark, f"{name}_landing", f"{folder}/landing", UNPACKED)
+    unpack(price_archives(spark, tables_dir), landing, LoadedTable(spark, f"{name}_rejected", f"{folder}/rejected", REJECTED))
+    return landing.read().where("member IS NOT NULL").select(
+        "archive_id", "member", F.octet_length("content").cast("long").alias("size_bytes"))
 
 
-def run_daily_load(spark: SparkSession, archives: DataFrame, raw: AppendTable,
-                   curated: SnapshotTable, root: str, refresh_each_run: bool = True) -> DataFrame:
-    """Load a batch of downloaded archives, one run per archive, in download order.
+def accepted_archives(archives: DataFrame, landing: LoadedTable, rejected: LoadedTable,
+                      batch: str | None = None) -> tuple[list[int], DataFrame]:
+    """The archives that may be loaded, in download order, and the typed records of their CSV files.
 
-    Returns the report of failed runs (``archive_id, status, detail``); the
-    effects are the commits to ``raw`` and ``curated``. With
-    ``refresh_each_run`` false, curated is rebuilt once after the last
-    successful run instead of after each one (same final table, less work).
+    The records carry ``run_id`` (the archive), ``path`` (the file's name in
+    it), ``feed`` and ``symbol``. An archive with a failing file is reported
+    in ``rejected`` with the file and its reason. A report of a named ``batch`` is made once.
+    """
+    sound = unpack(archives, landing, rejected, batch and f"{batch}-unpacked")
+    own = landing.read_loads().where(F.col("load").isin([f"archive-{run}" for run in sound]))
+    files = own.where(is_loadable_member(F.col("member"))).select(
+        F.monotonically_increasing_id().alias("file_id"), F.col("archive_id").alias("run_id"),
+        F.col("member").alias("path"), "feed", "content")
+    typed, statuses = stage_files(files, carry=("feed",), extra=("symbol",))
+    runs, failing = judge_runs(statuses)
+    rejected.append(failing, batch and f"{batch}-read")
+    # An archive without a CSV file is accepted and adds nothing.
+    judged = {row[0] for row in statuses.select("run_id").distinct().collect()}
+    accepted = set(runs).union(set(sound) - judged)
+    return [run for run in sound if run in accepted], typed
+
+
+def run_daily_load(archives: DataFrame, raw: LoadedTable, curated: LoadedTable, landing: LoadedTable,
+                   rejected: LoadedTable) -> None:
+    """Loads a batch of downloaded archives into ``raw`` and ``curated``, one run per archive, in download order.
+
+    After each run's rows have appeared in raw, curated gets them too. Failed
+    runs are listed in ``rejected``. Archives that raw holds are skipped.
     """
-    rejected = AppendTable(spark, f"{root}/rejected_runs", RUN_REPORT)
-    landed = unpack(spark, archives, AppendTable(spark, f"{root}/landing"), rejected)
-    files = loadable_files(landed).join(landed.select("file_id", "feed"), "file_id")
-    typed, statuses = stage_landing(files, extra=("symbol",))
-    statuses = statuses.checkpoint()
-    bad_files = statuses.filter(~F.col("status").isin(*ACCEPTED_STATUSES))
-    rejected.append(bad_files.join(files.select("file_id", "path"), "file_id")
-                    .select(F.col("run_id").alias("archive_id"), "status",
-                            F.col("path").alias("detail")))
-    # Runs are downloads: one row each, bounded by the batch's download count.
-    order = archives.select("archive_id", "fetched_at").orderBy("fetched_at", "archive_id").collect()
-    failed = {r["archive_id"] for r in rejected.read().select("archive_id").distinct().collect()}
-    good = [r["archive_id"] for r in order if r["archive_id"] not in failed]
-    if not good:
-        return rejected.read()
-    # The rows of every accepted run are written once, one folder per run;
-    # each run is then committed to raw, in download order, by attaching its
-    # folder, so no run's rows are scanned or copied again.
-    staged = f"{root}/accepted_rows"
-    feeds = archives.select(F.col("archive_id").alias("run_id"), F.col("feed").alias("source"))
-    (typed.filter(F.col("run_id").isin(good))
-     .join(feeds, "run_id")
-     .select("datetime", *MEASURES, "symbol", "source", F.current_timestamp().alias("loaded_at"),
-             F.col("run_id").alias("_run"))
-     .hint("rebalance", "_run")
-     .write.partitionBy("_run").parquet(staged))
-    written = {r["_run"] for r in typed.filter(F.col("run_id").isin(good))
-               .select(F.col("run_id").alias("_run")).distinct().collect()}
-    for aid in good:
-        if aid in written:
-            raw.attach(f"{staged}/_run={aid}", tag=f"archive-{aid}")
-        if refresh_each_run:
-            refresh_curated(raw.read(), curated)
-    if not refresh_each_run:
-        refresh_curated(raw.read(), curated)
-    return rejected.read()
-
-
-def ensure_tables(spark: SparkSession, root: str, database: str | None = None,
-                  raw_seed: str | None = None, curated_seed: str | None = None
-                  ) -> tuple[AppendTable, SnapshotTable]:
-    """Open the raw and curated tables under ``root``, creating them when absent.
-
-    Existing tables are left as they are: a seed folder (existing raw rows,
-    or an earlier curated table) is adopted only when the table has no
-    commits yet, so calling this twice changes nothing. With ``database``,
-    the namespace is created if absent and the curated table is registered
-    in the catalog as ``<database>.curated`` (moved to each new snapshot).
+    runs, typed = accepted_archives(archives, landing, rejected)
+    known = raw.loads()
+    loads = [f"archive-{run}" for run in runs if f"archive-{run}" not in known]
+    staged = raw.stage(typed.select("datetime", *MEASURES, "symbol", F.col("feed").alias("source"),
+                                    F.current_timestamp().alias("loaded_at"),
+                                    F.concat(F.lit("archive-"), F.col("run_id").cast("string")).alias("load")))
+    for load in loads:
+        raw.show(staged, [load])
+        refresh_curated(raw, curated)
+
+
+def ensure_tables(spark: SparkSession, database: str, folder: str, exact: bool = False) -> tuple[LoadedTable, LoadedTable]:
+    """The tables ``raw`` and ``curated`` of a database, which are created, empty, where absent.
+
+    The database is created too. Existing tables are left as they are.
+    With ``exact``, raw has generated ids and exact decimals instead of
+    doubles, and is called ``raw_decimal``.
     """
-    catalog_name = None
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        catalog_name = f"{database}.curated"
-    raw = AppendTable(spark, f"{root}/raw", RAW_BARS)
-    curated = SnapshotTable(spark, f"{root}/curated", CURATED, catalog_name=catalog_name)
-    if raw_seed and not raw.log():
-        raw.attach(raw_seed, tag="seed")
-    if curated_seed and not curated.log():
-        attach_curated(spark, curated, curated_seed)
-    return raw, curated
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    raw = ("raw_decimal", RAW_DECIMAL) if exact else ("raw", RAW_BARS)
+    return (LoadedTable(spark, f"{database}.{raw[0]}", f"{folder}/{raw[0]}", raw[1]),
+            LoadedTable(spark, f"{database}.curated", f"{folder}/curated", CURATED))
 
 
 def daily_bar_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the daily load over all downloaded archives; return curated after the last run."""
-    root = work_dir(spark, "daily_bar_load")
-    base = tables_dir.rstrip("/")
-    raw, curated = ensure_tables(spark, root, f"bars_{root.rsplit('-', 1)[-1]}",
-                                 raw_seed=f"{base}/raw_bars.parquet",
-                                 curated_seed=f"{base}/curated_prices.parquet")
-    run_daily_load(spark, price_archives(spark, tables_dir), raw, curated, root)
+    name, folder = job_tables(spark, "daily_bar_load")
+    raw, curated = ensure_tables(spark, name.replace(".", "_"), folder)
+    raw.append(raw_bars(spark, tables_dir), "first")
+    keep_previous(curated, curated_prices(spark, tables_dir))
+    run_daily_load(price_archives(spark, tables_dir), raw, curated,
+                   LoadedTable(spark, f"{name}_landing", f"{folder}/landing", UNPACKED),
+                   LoadedTable(spark, f"{name}_rejected", f"{folder}/rejected", REJECTED))
     return curated.read()
 
 
@@ -145,11 +123,60 @@ ENSURE_TABLES_SQL = "SELECT * FROM raw_bars"
 
 
 def ensure_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the namespace and tables twice (the second call changes nothing); read raw back."""
-    root = work_dir(spark, "ensure_tables")
-    base = tables_dir.rstrip("/")
-    database = f"bars_{root.rsplit('-', 1)[-1]}"
-    for _ in range(2):
-        raw, curated = ensure_tables(spark, root, database, raw_seed=f"{base}/raw_bars.parquet",
-                                     curated_seed=f"{base}/curated_prices.parquet")
-    return raw.read()
+    """Create the namespace and tables twice, with rows loaded in between; read raw back from the catalog."""
+    name, folder = job_tables(spark, "ensure_tables")
+    database = name.replace(".", "_")
+    raw, _ = ensure_tables(spark, database, folder)
+    raw.append(raw_bars(spark, tables_dir), "first")
+    ensure_tables(spark, database, folder)
+    return spark.table(f"{database}.raw")
+
+
+# -- loading only what raw lacks -------------------------------------------------------
+
+NEW_ROWS = T.StructType([T.StructField("archive_id", T.LongType()), T.StructField("source", T.StringType()),
+                         T.StructField("datetime", T.TimestampNTZType()),
+                         *[T.StructField(m, T.DoubleType()) for m in MEASURES]])
+
+
+def rows_not_held(rows: DataFrame, raw: DataFrame, order: list[int]) -> DataFrame:
+    """The rows of several runs that raw lacks when the runs are loaded in ``order``.
+
+    Rows are equal if ``source, datetime`` and the measures are, NaN equal to
+    NaN and 0 to -0. Where a run (``archive_id``) holds a row k times, and raw
+    with earlier runs' rows holds it m times, k - m of them remain. As raw then
+    holds the most that it or any run so far had, m is a running maximum, over
+    one row per run for each distinct bar.
+    """
+    key = ["source", "datetime", *MEASURES]
+    places = F.broadcast(rows.sparkSession.createDataFrame(list(enumerate(order)), "place long, archive_id long"))
+    feeds = [row[0] for row in rows.select("source").distinct().collect()]
+    # Grouping makes equal numbers the same: 0 and -0, and every NaN.
+    held = raw.where(F.col("source").isin(feeds)).groupBy(key).agg(F.count("*").alias("k")).select(
+        *key, "k", F.lit(-1).cast("long").alias("place"), F.lit(None).cast("long").alias("archive_id"))
+    brought = rows.join(places, "archive_id").groupBy(*key, "place", "archive_id").agg(F.count("*").alias("k"))
+    before = Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    lacking = F.col("k") - F.coalesce(F.max("k").over(before), F.lit(0))
+    return (held.unionByName(brought).withColumn("lacking", lacking).where("archive_id IS NOT NULL AND lacking > 0")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("lacking")))).select("archive_id", *key))
+
+
+def load_new_bars(archives: DataFrame, raw: DataFrame, added: LoadedTable, landing: LoadedTable,
+                  rejected: LoadedTable) -> list[str]:
+    """Appends to ``added`` what each archive has and neither ``raw`` nor ``added`` holds yet; returns the new loads."""
+    runs, typed = accepted_archives(archives, landing, rejected)
+    held = raw.select("source", "datetime", *MEASURES).unionByName(added.read().select("source", "datetime", *MEASURES))
+    rows = typed.select(F.col("run_id").alias("archive_id"), F.col("feed").alias("source"), "datetime", *MEASURES)
+    new = rows_not_held(rows, held, runs).withColumn("load", F.concat(F.lit("archive-"), F.col("archive_id").cast("string")))
+    return added.append_each(new, [f"archive-{run}" for run in runs])
+
+
+def incremental_bar_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each archive without what raw already holds; return the appended rows."""
+    name, folder = job_tables(spark, "incremental_bar_load")
+    shared_root(spark)
+    added = LoadedTable(spark, f"{name}_added", f"{folder}/added", NEW_ROWS)
+    load_new_bars(price_archives(spark, tables_dir), raw_bars(spark, tables_dir), added,
+                  LoadedTable(spark, f"{name}_landing", f"{folder}/landing", UNPACKED),
+                  LoadedTable(spark, f"{name}_rejected", f"{folder}/rejected", REJECTED))
+    return added.read()

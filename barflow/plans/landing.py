@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators.validation import (
-    classify_files,
-    header_bindings,
-    header_variants,
-    type_records,
-)
+from barflow.operators.validation import header_bindings, header_variants, type_records
+from barflow.plans.load import QUARANTINE, failing_files, stage_files
+from barflow.sinks import LoadedTable, job_tables
 from barflow.sources.landing import discover_csv, loadable_files, scan_headers, scan_records
 from barflow.sources.tables import landing_files
 
@@ -45,9 +42,12 @@ def ohlcv_cast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_file_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status (first failed check, else header_only/ok) of each loadable file."""
-    files = loadable_files(landing_files(spark, tables_dir))
-    return classify_files(files, scan_headers(files), type_records(scan_records(files)))
+    """Status (first failed check, else header_only/ok) of each loadable file; failing ones go to quarantine."""
+    name, folder = job_tables(spark, "landing_file_validation")
+    _, statuses = stage_files(loadable_files(landing_files(spark, tables_dir)))
+    quarantine = LoadedTable(spark, f"{name}_quarantine", f"{folder}/quarantine", QUARANTINE)
+    quarantine.append(failing_files(statuses), "first")
+    return statuses.select("file_id", "run_id", "status", "records", "bad_records")
 
 
 def header_variant_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

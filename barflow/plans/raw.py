@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.operators import quality, sketches
-from barflow.operators.current import CURRENT_COLUMNS, current_bars, merge_latest
+from barflow.operators.current import CURRENT_COLUMNS, current_bars, keyed_bars, merge_latest
 from barflow.plans.sql import CURRENT_BARS_SQL, blank, norm
 from barflow.schemas import CURRENT_BARS, RAW_BARS
-from barflow.session import work_dir
-from barflow.sinks import AppendTable, KeyedTable, SnapshotTable
+from barflow.sinks import KeyedTable, LoadedTable, job_tables, replace_export
 from barflow.sources.tables import raw_bars
 
 RAW_APPEND_SQL = "SELECT * FROM raw_bars UNION ALL SELECT * FROM raw_bars"
@@ -23,11 +22,12 @@ def raw_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each append is one commit and nothing deduplicates, so a rerun doubles
     every row (use ``raw_dedup_rebuild_job`` to undo that).
     """
-    table = AppendTable(spark, f"{work_dir(spark, 'raw_append')}/raw", RAW_BARS)
+    name, folder = job_tables(spark, "raw_append")
+    table = LoadedTable(spark, f"{name}_raw", f"{folder}/raw", RAW_BARS)
     rows = raw_bars(spark, tables_dir)
-    table.append(rows, tag="load-1")
-    table.append(rows, tag="load-2")
-    table.append(rows, tag="load-1")  # a replay of the first load is skipped
+    table.append(rows, "load-1")
+    table.append(rows, "load-2")
+    table.append(rows, "load-1")  # a replay of the first load is skipped
     return table.read()
 
 
@@ -74,63 +74,63 @@ FROM raw_bars
 """
 
 
-def split_quarantine(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
-    """Append usable rows to ``<root>/clean`` and tagged rows to ``<root>/quarantine``.
-
-    Each table commits its half in one step. Returns both tables read back,
-    with ``reason`` (NULL in the clean half).
-    """
+def split_quarantine(raw: DataFrame, clean: LoadedTable, held: LoadedTable, load: str) -> None:
+    """Appends usable rows to ``clean`` and the others, with their reason, to ``held``."""
     tagged = quality.quarantine_reason(raw)
-    clean = AppendTable(spark, f"{root}/clean", tagged.schema)
-    held = AppendTable(spark, f"{root}/quarantine", tagged.schema)
-    clean.append(tagged.filter(F.col("reason").isNull()))
-    held.append(tagged.filter(F.col("reason").isNotNull()))
-    return clean.read().unionByName(held.read())
+    clean.append(tagged.where("reason IS NULL"), load)
+    held.append(tagged.where("reason IS NOT NULL"), load)
 
 
 def bar_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag every raw row with the first rule it breaks; keep clean and quarantined tables."""
-    return split_quarantine(spark, raw_bars(spark, tables_dir), work_dir(spark, "bar_quarantine"))
+    name, folder = job_tables(spark, "bar_quarantine")
+    schema = T.StructType([*RAW_BARS.fields, T.StructField("reason", T.StringType())])
+    clean, held = [LoadedTable(spark, f"{name}_{kind}", f"{folder}/{kind}", schema) for kind in ("clean", "quarantine")]
+    split_quarantine(raw_bars(spark, tables_dir), clean, held, "first")
+    return clean.read().unionByName(held.read())
 
 
 RAW_DEDUP_REBUILD_SQL = "SELECT DISTINCT * FROM raw_bars"
 
 
-def dedup_raw(raw_table: SnapshotTable) -> dict:
-    """Replace the raw table with one copy of each distinct row, in one commit.
+def dedup_raw(raw: LoadedTable) -> None:
+    """Replaces the raw table by one copy of each distinct row, in one step.
 
     Rows equal in every column (NULL equals NULL, NaN equals NaN) are copies;
     Spark's grouping treats both that way. Duplicates are dropped per task
     before the shuffle, so repeated loads shrink early.
     """
-    return raw_table.publish(raw_table.read().dropDuplicates())
+    raw.replace(raw.read().dropDuplicates().withColumn("load", F.lit("distinct")), ["distinct"])
 
 
 def raw_dedup_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the raw table without repeated rows, replacing it in one step."""
-    table = SnapshotTable(spark, f"{work_dir(spark, 'raw_dedup')}/raw", RAW_BARS)
-    table.attach(f"{tables_dir.rstrip('/')}/raw_bars.parquet")
+    name, folder = job_tables(spark, "raw_dedup")
+    table = LoadedTable(spark, f"{name}_raw", f"{folder}/raw", RAW_BARS)
+    table.append(raw_bars(spark, tables_dir), "first")
     dedup_raw(table)
     return table.read()
 
 
-def upsert_current(table: KeyedTable, raw_batch: DataFrame, tag: str | None = None) -> dict | None:
-    """Merge a batch of raw rows into the current-bar table (latest load wins)."""
-    batch = (current_bars(raw_batch)
-             .withColumn("month", F.trunc(F.to_date("datetime"), "MM")))
-    return table.upsert(batch, lambda rows: merge_latest(rows).withColumn(
-        "month", F.trunc(F.to_date("datetime"), "MM")), tag=tag, batch_is_merged=True)
+def with_month(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("month", F.trunc(F.to_date("datetime"), "MM"))
 
 
-def current_table(spark: SparkSession, root: str) -> KeyedTable:
+def upsert_current(table: KeyedTable, raw_batch: DataFrame) -> list[str]:
+    """Merges a batch of raw rows into the current-bar table (latest load wins); returns the months it touched."""
+    return table.upsert(with_month(keyed_bars(raw_batch)), lambda rows: with_month(merge_latest(rows)))
+
+
+def current_table(spark: SparkSession, name: str, folder: str) -> KeyedTable:
     """A current-bar table keyed by (source, symbol, datetime), upserted month by month."""
     schema = T.StructType([*CURRENT_BARS.fields, T.StructField("month", T.DateType())])
-    return KeyedTable(spark, root, schema, part_col="month")
+    return KeyedTable(spark, name, folder, schema, part="month")
 
 
 def bar_merge_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert all raw rows into a keyed current-bar table and read it back."""
-    table = current_table(spark, f"{work_dir(spark, 'bar_merge_latest')}/current")
+    name, folder = job_tables(spark, "bar_merge_latest")
+    table = current_table(spark, f"{name}_current", f"{folder}/current")
     upsert_current(table, raw_bars(spark, tables_dir))
     return table.read().select(*CURRENT_COLUMNS)
 
@@ -233,25 +233,17 @@ def export_rows(current: DataFrame) -> DataFrame:
     return current.withColumn("month", F.trunc(F.to_date("datetime"), "MM")).select(*EXPORT_COLUMNS)
 
 
-def export_partitioned(current: DataFrame, table: SnapshotTable) -> dict:
-    """Publish current bars as Parquet partitioned by ticker and month, replacing the old export."""
-    out = (export_rows(current)
-           .withColumn("symbol_key", symbol_folder_key(F.col("symbol")))
-           .withColumn("month_key", F.col("month")))
-    # Cluster rows by folder first (a rebalance: adaptive execution splits a
-    # large folder over several tasks and merges small ones), so a folder gets
-    # a few files instead of one from every task.
-    out = out.hint("rebalance", "symbol_key", "month_key")
-    version = table._next_version()
-    path = table._data_path(version)
-    out.write.partitionBy("symbol_key", "month_key").parquet(path)
-    return table._commit(version, "snapshot", paths=[path])
+def export_partitioned(current: DataFrame, name: str, folder: str) -> None:
+    """Publishes current bars as Parquet partitioned by ticker and month, in place of the old export."""
+    keyed = (export_rows(current).withColumn("symbol_key", symbol_folder_key(F.col("symbol")))
+             .withColumn("month_key", F.col("month")))
+    # Rows are clustered by folder first (adaptive execution splits a large one
+    # over several tasks), so that a folder gets a few files, not one per task.
+    replace_export(keyed.hint("rebalance", "symbol_key", "month_key"), name, folder, ["symbol_key", "month_key"])
 
 
 def raw_partitioned_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish current bars partitioned by asset and month; return them read back."""
-    current = current_bars(raw_bars(spark, tables_dir))
-    table = SnapshotTable(spark, f"{work_dir(spark, 'raw_export')}/export", export_rows(current).schema)
-    export_partitioned(current, table)
-    return table.read().select(*EXPORT_COLUMNS)
-
+    name, folder = job_tables(spark, "raw_export")
+    export_partitioned(current_bars(raw_bars(spark, tables_dir)), f"{name}_export", folder)
+    return spark.table(f"{name}_export").select(*EXPORT_COLUMNS)

@@ -62,3 +62,30 @@ CURRENT_BARS = T.StructType([
     *[T.StructField(m, T.DoubleType()) for m in MEASURES],
     T.StructField("loaded_at", T.TimestampType()),
 ])
+
+# The second form of the raw table: generated ids and exact decimals.
+RAW_DECIMAL = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("datetime", T.TimestampNTZType()),
+    *[T.StructField(m, T.DecimalType(38, 18)) for m in MEASURES],
+])
+
+# What a load must not append, and why. ``detail`` names the file, if it isn't the whole run.
+REJECTED = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("detail", T.StringType()),
+])
+
+LOAD_RUNS = T.StructType([
+    T.StructField("attempt_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("task", T.StringType()),
+    T.StructField("try_number", T.IntegerType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("snapshot_path", T.StringType()),
+])

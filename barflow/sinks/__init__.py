@@ -1,14 +1,5 @@
-"""Tables with atomic publish on plain Parquet folders.
+"""Writers: catalog tables that change in one step, and relational tables."""
 
-Spark's Parquet overwrite deletes the old files before the new ones exist, so
-a failed job leaves an empty table. These tables never overwrite: each write
-goes to a new folder, and a one-line commit record, written only after the
-data job has finished, makes it visible. Readers follow the commit records,
-so they see either the old state or the new one, never a mix. One writer per
-table is assumed. Where Delta Lake or Iceberg is available, their APPEND,
-OVERWRITE and MERGE give the same guarantees and should be preferred.
-"""
+from barflow.sinks.tables import KeyedTable, LoadedTable, job_tables, point_table, replace_export
 
-from barflow.sinks.tables import AppendTable, KeyedTable, SnapshotTable
-
-__all__ = ["AppendTable", "KeyedTable", "SnapshotTable"]
+__all__ = ["KeyedTable", "LoadedTable", "job_tables", "point_table", "replace_export"]

@@ -1,319 +1,212 @@
-"""Append-only, snapshot and keyed Parquet tables with commit records.
+"""Catalog tables whose changes are visible as a whole or not at all.
 
-Layout of a table folder::
+Spark writes every change to a new folder first. One catalog statement then
+shows it: a load becomes a partition, a rebuilt table replaces the one that a
+view reads from, and an upserted part of a keyed table moves to its new folder.
+A failed job has shown nothing, and what it left is never read.
 
-    <root>/data/v=000000007-<attempt>/...parquet   data written by commit 7
-    <root>/_log/000000007.json           its commit record (one JSON line)
-
-A commit record is written only after the data job has committed, so it
-appears only for complete data; a crash before it leaves an orphan data
-folder that no reader follows. The record is written through the Hadoop
-file system of the table's path, to a temporary name renamed into place, so
-it appears whole or not at all and an existing record is never overwritten.
-Sessions without a JVM gateway write it with a one-row Spark job instead
-(``_log/v=000000007/part-*.json``); a table should be written from one kind
-of session only.
+One writer for each table is assumed. Tables outlive a session only in a
+catalog that does, such as a Hive metastore; Spark's built-in one forgets them.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("paths", T.ArrayType(T.StringType())),
-    T.StructField("parts", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("tag", T.StringType()),
-    T.StructField("max_id", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-class _LoggedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self._log: list[dict] | None = None
-
-    # -- commit log -------------------------------------------------------
-    def log(self) -> list[dict]:
-        """All commit records, oldest first (a small read: one row per commit).
-
-        The table has one writer, so after the first read this object keeps
-        the log up to date itself; another process opening the table reads
-        it afresh.
-        """
-        if self._log is None:
-            self._log = self._read_log()
-        return list(self._log)
-
-    def _hadoop_fs(self):
-        """``(jvm, FileSystem)`` of the table's path, or None without a JVM gateway."""
-        try:
-            sc = self.spark.sparkContext
-            jvm = sc._jvm
-            fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(
-                sc._jsc.hadoopConfiguration())
-            return jvm, fs
-        except Exception:
-            return None
-
-    def _read_log(self) -> list[dict]:
-        handle = self._hadoop_fs()
-        if handle is not None:
-            jvm, fs = handle
-            log_dir = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log")
-            if not fs.exists(log_dir):
-                return []
-            entries = []
-            for status in fs.listStatus(log_dir):
-                name = status.getPath().getName()
-                if re.fullmatch(r"\d{9}\.json", name):
-                    stream = fs.open(status.getPath())
-                    try:
-                        reader = jvm.java.io.BufferedReader(
-                            jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                        entries.append(json.loads(reader.readLine()))
-                    finally:
-                        stream.close()
-            if entries:
-                return sorted(entries, key=lambda e: e["version"])
-        return self._read_log_with_spark()
-
-    def _read_log_with_spark(self) -> list[dict]:
-        try:
-            rows = (self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_log")
-                    .orderBy("version").collect())
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-                return []
-            raise
-        return [r.asDict(recursive=True) for r in rows]
-
-    def entry_for(self, tag: str) -> dict | None:
-        """The commit record carrying ``tag``, if any."""
-        return next((e for e in self.log() if e["tag"] == tag), None)
-
-    def _next_version(self) -> int:
-        log = self.log()
-        return (log[-1]["version"] + 1) if log else 1
-
-    def _data_path(self, version: int) -> str:
-        """A folder of its own for every attempt, so that what a failed one left is never in the way."""
-        return f"{self.root}/data/v={version:09d}-{uuid.uuid4().hex[:8]}"
-
-    def _commit(self, version: int, kind: str, paths=None, parts=None, tag=None,
-                max_id=None, rows=None) -> dict:
-        entry = {"version": version, "kind": kind, "paths": list(paths or []),
-                 "parts": dict(parts or {}), "tag": tag, "max_id": max_id, "rows": rows}
-        handle = self._hadoop_fs()
-        if handle is not None:
-            jvm, fs = handle
-            final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log/{version:09d}.json")
-            temp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_log/.{uuid.uuid4().hex}.tmp")
-            out = fs.create(temp, False)
-            try:
-                out.write(bytearray((json.dumps(entry) + "\n").encode("utf-8")))
-            finally:
-                out.close()
-            if not fs.rename(temp, final):
-                fs.delete(temp, False)
-                raise RuntimeError(f"commit {version} of {self.root} already exists")
-        else:
-            (self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1)
-             .write.mode("errorifexists").json(f"{self.root}/_log/v={version:09d}"))
-        if self._log is not None:
-            self._log.append(entry)
-        return entry
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            if self.schema is None:
-                raise ValueError(f"table {self.root} has no data and no schema")
-            return self.spark.createDataFrame([], self.schema)
-        reader = self.spark.read
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*paths)
-
-
-class AppendTable(_LoggedTable):
-    """An append-only table: the union of its committed folders.
-
-    ``append`` is all-or-nothing: if the write fails, no commit record exists
-    and readers never see the partial folder. ``append`` with a ``tag`` that
-    was already committed is skipped, which makes retried batches (such as a
-    streaming micro-batch replayed after a restart) exactly-once.
-    """
+from barflow.session import work_dir
 
-    def attach(self, path: str, tag: str | None = None) -> dict:
-        """Commit an existing Parquet folder as part of the table, without copying it."""
-        return self._commit(self._next_version(), "attach", paths=[path], tag=tag)
+JOB_DATABASE = "barflow_jobs"
 
-    def tags(self) -> set[str]:
-        return {e["tag"] for e in self.log() if e["tag"] is not None}
 
-    def append(self, df: DataFrame, tag: str | None = None) -> dict | None:
-        """Write ``df`` to a new folder and commit it; ``None`` when ``tag`` is already in."""
-        if tag is not None and tag in self.tags():
-            return None
-        version = self._next_version()
-        path = self._data_path(version)
-        df.write.mode("errorifexists").parquet(path)
-        return self._commit(version, "append", paths=[path], tag=tag)
+def job_tables(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A catalog prefix and a new folder for the tables of one run of a job."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {JOB_DATABASE}")
+    folder = work_dir(spark, name)
+    return f"{JOB_DATABASE}.{folder.rsplit('/', 1)[-1].replace('-', '_')}", folder
 
-    def paths(self) -> list[str]:
-        return [p for e in self.log() for p in e["paths"]]
 
-    def read(self) -> DataFrame:
-        return self._read_paths(self.paths())
+def text(value: str) -> str:
+    """A quoted SQL string."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
 
 
-class SnapshotTable(_LoggedTable):
-    """A table replaced whole on each publish; older snapshots stay readable.
+class LoadedTable:
+    """A table that grows by named loads.
 
-    Each snapshot records the highest surrogate id issued so far, so id
-    numbering continues after a refresh that wrote no rows. With a
-    ``catalog_name``, the catalog table of that name is pointed at each new
-    snapshot (``ALTER TABLE ... SET LOCATION``), so catalog readers switch
-    from the old rows to the new ones in one metastore update.
+    ``name`` is a view on a table partitioned by load. A load of a known name
+    is skipped, so that a job can be run again after a failure. Each load also
+    keeps the highest surrogate id given out by then, for tables with ids.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None,
-                 catalog_name: str | None = None):
-        super().__init__(spark, root, schema)
-        self.catalog_name = catalog_name
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
+        self.spark, self.name, self.folder, self.schema = spark, name, folder.rstrip("/"), schema
+        if not spark.catalog.tableExists(name):
+            self._show(self._new_table())
 
-    def _commit(self, *args, **kwargs) -> dict:
-        entry = super()._commit(*args, **kwargs)
-        if self.catalog_name and entry["paths"]:
-            point_catalog_table(self.spark, self.catalog_name, entry["paths"][0], self.schema)
-        return entry
+    def _new_table(self) -> str:
+        table = f"{self.name}_{uuid.uuid4().hex[:8]}"
+        self.spark.sql(f"CREATE TABLE {table} ({columns(self.schema)}, load STRING, last_id BIGINT) USING parquet "
+                       f"PARTITIONED BY (load, last_id) LOCATION {text(self._new_folder())}")
+        return table
 
-    def current(self) -> dict | None:
-        log = self.log()
-        return log[-1] if log else None
+    def _new_folder(self) -> str:
+        return f"{self.folder}/{uuid.uuid4().hex[:12]}"
 
-    def attach(self, path: str, max_id: int | None = None, tag: str | None = None) -> dict:
-        """Make an existing Parquet folder the current snapshot, without copying it."""
-        return self._commit(self._next_version(), "attach", paths=[path], tag=tag, max_id=max_id)
+    def _show(self, table: str) -> None:
+        names = ", ".join(f"`{name}`" for name in self.schema.fieldNames())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} TBLPROPERTIES ('table' = {text(table)}) AS "
+                       f"SELECT {names} FROM {table}")
 
-    def publish(self, df: DataFrame, max_id: int | None = None, tag: str | None = None) -> dict:
-        """Write ``df`` as a new snapshot and make it current in one commit record."""
-        version = self._next_version()
-        path = self._data_path(version)
-        df.write.mode("errorifexists").parquet(path)
-        return self._commit(version, "snapshot", paths=[path], tag=tag, max_id=max_id)
+    def _table(self) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('table')").first()["value"]
 
-    def max_id(self) -> int | None:
-        cur = self.current()
-        return None if cur is None else cur["max_id"]
+    def loads(self) -> dict[str, int]:
+        """The names of all loads, each with the highest id given out by then; one small row per load."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self._table()}").collect()
+        found = [re.fullmatch(r"load=(.*)/last_id=(\d+)", row["partition"]).groups() for row in rows]
+        return {load: int(last_id) for load, last_id in found}
+
+    def last_id(self) -> int:
+        return max(self.loads().values(), default=0)
 
     def read(self) -> DataFrame:
-        cur = self.current()
-        return self._read_paths([] if cur is None else cur["paths"])
+        return self.spark.table(self.name)
+
+    def read_loads(self) -> DataFrame:
+        """All rows with the name of their ``load``."""
+        return self.spark.table(self._table()).drop("last_id")
+
+    def attach(self, load: str, folder: str, last_id: int = 0) -> None:
+        """Makes the Parquet files of a folder a load, without copying them. A single file doesn't count as one."""
+        self._add(self._table(), {load: folder}, {load: last_id})
+
+    def _add(self, table: str, folders: dict[str, str], last_ids: dict[str, int]) -> None:
+        for load in folders:
+            if not re.fullmatch(r"[\w.-]+", load):
+                raise ValueError(f"a load's name has only letters, digits and ._-: {load!r}")
+        if folders:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(
+                f"PARTITION (load = {text(load)}, last_id = {last_ids.get(load, 0)}) LOCATION {text(folder)}"
+                for load, folder in folders.items()))
+
+    def append(self, rows: DataFrame, load: str | None = None, last_id: int = 0) -> bool:
+        """Adds ``rows`` as one load, of a new name unless one is given; false if there is one of that name."""
+        load = load or f"new-{uuid.uuid4().hex[:12]}"
+        if load in self.loads():
+            return False
+        folder = self._new_folder()
+        rows.select(*self.schema.fieldNames()).write.parquet(folder)
+        self.attach(load, folder, last_id)
+        return True
+
+    def append_each(self, rows: DataFrame, loads: list[str], last_ids: dict[str, int] | None = None) -> list[str]:
+        """Adds the rows of each of ``loads``, told by the column ``load``, in that order; returns the new ones.
+
+        All are written by one job. Each then appears by itself, with or
+        without rows. Rows of other loads are left out.
+        """
+        known = self.loads()
+        new = [load for load in loads if load not in known]
+        if new:
+            # One short row per load, of which the catalog gets one partition each anyway.
+            wanted = F.broadcast(self.spark.createDataFrame([(load,) for load in new], "load string"))
+            folder = self.stage(rows.join(wanted, "load", "left_semi"))
+            for load in new:
+                self.show(folder, [load], last_ids)
+        return new
+
+    def stage(self, rows: DataFrame, spread: bool = True) -> str:
+        """Writes rows with a column ``load`` to a new folder, by load, and shows none of them yet.
+
+        ``spread`` deals them out anew, so that each load gets a few files of a good size.
+        """
+        folder = self._new_folder()
+        rows = rows.select(*self.schema.fieldNames(), "load")
+        (rows.hint("rebalance", "load") if spread else rows).write.partitionBy("load").parquet(folder)
+        return folder
 
+    def show(self, folder: str, loads: list[str], last_ids: dict[str, int] | None = None) -> None:
+        """Adds staged loads, with or without rows, in one step. Known ones stay as they are."""
+        self._add(self._table(), {load: f"{folder}/load={load}" for load in loads}, last_ids or {})
 
-class KeyedTable(_LoggedTable):
-    """A table of one row per key, upserted part by part.
+    def replace(self, rows: DataFrame, loads: list[str], last_id: int = 0) -> None:
+        """Puts ``rows`` of the given loads in place of all others, in one step."""
+        table, folder = self._new_table(), self.stage(rows)
+        self._add(table, {load: f"{folder}/load={load}" for load in loads}, dict.fromkeys(loads, last_id))
+        self._show(table)
 
-    Rows are grouped into parts by ``part_col`` (such as the month of a bar).
-    An upsert rewrites only the parts its batch touches: it reads their
-    current rows, merges them with the batch and writes the result to a new
-    folder. The commit record maps every part to the folder holding its
-    current rows, so the upsert becomes visible in one step.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part_col: str):
-        super().__init__(spark, root, schema)
-        self.part_col = part_col
+class KeyedTable:
+    """A table with one row per key, kept in parts such as the months of bars.
+
+    An upsert rewrites the parts that it touches. Each of them moves to its
+    new rows in one step. ``part`` names the column that says a row's part; it
+    depends on the key only and is never null.
+    """
 
-    def parts(self) -> dict[str, str]:
-        log = self.log()
-        return dict(log[-1]["parts"]) if log else {}
+    def __init__(self, spark: SparkSession, name: str, folder: str, schema: T.StructType, part: str) -> None:
+        self.spark, self.name, self.folder, self.schema, self.part = spark, name, folder.rstrip("/"), schema, part
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns(schema)}, _part STRING) USING parquet "
+                  f"PARTITIONED BY (_part) LOCATION {text(self.folder)}")
 
     def read(self) -> DataFrame:
-        return self._read_paths(sorted(set(self.parts().values())))
+        return self.spark.table(self.name).drop("_part")
+
+    def read_parts(self, parts: list[str]) -> DataFrame:
+        """The rows of some parts, without a look at the others."""
+        return self.spark.table(self.name).where(F.col("_part").isin(parts)).drop("_part")
+
+    def replace_parts(self, rows: DataFrame, parts: list[str]) -> None:
+        """Makes ``rows`` the whole content of the given parts."""
+        folder = f"{self.folder}/{uuid.uuid4().hex[:12]}"
+        (rows.select(*self.schema.fieldNames(), F.col(self.part).cast("string").alias("_part"))
+         .hint("rebalance", "_part").write.partitionBy("_part").parquet(folder))
+        known = self.parts()
+        for part in parts:
+            place, key = text(f"{folder}/_part={part}"), f"PARTITION (_part = {text(part)})"
+            self.spark.sql(f"ALTER TABLE {self.name} {key} SET LOCATION {place}" if part in known else
+                           f"ALTER TABLE {self.name} ADD {key} LOCATION {place}")
+
+    def upsert(self, batch: DataFrame, merge) -> list[str]:
+        """Merges ``batch`` into the table with ``merge(rows) -> one row per key``; returns the parts it touched.
+
+        The order of batches must not matter to ``merge``, nor a row that comes
+        twice. Then a batch that was stopped can be merged again.
+        """
+        batch = merge(batch.select(*self.schema.fieldNames())).select(*self.schema.fieldNames()).checkpoint()
+        parts = [row[0] for row in batch.select(F.col(self.part).cast("string")).distinct().collect()]
+        old = self.parts().intersection(parts)
+        self.replace_parts(merge(self.read_parts(list(old)).unionByName(batch)) if old else batch, parts)
+        return parts
 
-    def replace_parts(self, rows: DataFrame, parts: DataFrame, tag: str | None = None) -> dict | None:
-        """Make ``rows`` the whole content of the parts listed in ``parts`` (one column).
+    def parts(self) -> set[str]:
+        """The parts that have been written so far."""
+        return {row["partition"].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
-        Parts listed but absent from ``rows`` become empty.
-        """
-        log = self.log()
-        if tag is not None and any(e["tag"] == tag for e in log):
-            return None
-        current = dict(log[-1]["parts"]) if log else {}
-        touched = [str(r[0]) for r in parts.distinct().collect()]
-        version = len(log) + 1
-        path = self._data_path(version)
-        rows = rows.select(*self.schema.fieldNames()).checkpoint()
-        (rows.withColumn("_part", F.col(self.part_col).cast("string"))
-         .hint("rebalance", "_part")
-         .write.mode("errorifexists").partitionBy("_part").parquet(path))
-        written = {str(r[0]) for r in rows.select(self.part_col).distinct().collect()}
-        for p in touched:
-            if p in written:
-                current[p] = f"{path}/_part={p}"
-            else:
-                current.pop(p, None)
-        return self._commit(version, "replace", parts=current, tag=tag)
-
-    def upsert(self, batch: DataFrame, merge, tag: str | None = None,
-               batch_is_merged: bool = False) -> dict | None:
-        """Merge ``batch`` into the table with ``merge(rows) -> one row per key``.
-
-        ``merge`` must be order-insensitive and idempotent (merging a row
-        twice changes nothing), so replaying a batch is harmless. A batch
-        whose ``tag`` is already committed is skipped. With ``batch_is_merged``
-        (the batch already holds one row per key), a batch touching only parts
-        without earlier rows is written as it is, without merging again.
-        """
-        log = self.log()
-        if tag is not None and any(e["tag"] == tag for e in log):
-            return None
-        parts = dict(log[-1]["parts"]) if log else {}
-        batch = batch.select(*self.schema.fieldNames()).checkpoint()
-        # One row per part the batch touches: bounded by the time span of the
-        # batch (months), not by its row count.
-        touched = [str(r[0]) for r in batch.select(self.part_col).distinct().collect()]
-        old_paths = sorted({parts[p] for p in touched if p in parts})
-        rows = batch
-        if old_paths:
-            old = self._read_paths(old_paths).filter(
-                F.col(self.part_col).cast("string").isin(touched))
-            rows = old.unionByName(batch)
-        merged = (batch if batch_is_merged and not old_paths else merge(rows)).select(
-            *self.schema.fieldNames())
-        version = len(log) + 1
-        path = self._data_path(version)
-        # Rebalance by part: each part folder gets a few files, large parts
-        # are split over several tasks by adaptive execution.
-        (merged.withColumn("_part", F.col(self.part_col).cast("string"))
-         .hint("rebalance", "_part")
-         .write.mode("errorifexists").partitionBy("_part").parquet(path))
-        for p in touched:
-            parts[p] = f"{path}/_part={p}"
-        return self._commit(version, "upsert", parts=parts, tag=tag)
-
-
-def point_catalog_table(spark: SparkSession, name: str, path: str,
-                        schema: T.StructType | None) -> None:
-    """Create catalog table ``name`` over Parquet ``path`` if absent, else move it there."""
-    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
-    if not spark.catalog.tableExists(name):
-        cols = "" if schema is None else "(" + ", ".join(
-            f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {cols} USING parquet LOCATION '{quoted}'")
-    else:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+
+def point_table(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> None:
+    """Makes ``name`` a table over the Parquet files of ``folder``, creating it if absent."""
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {text(folder)}")
         spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} ({columns(schema)}) USING parquet LOCATION {text(folder)}")
+
+
+def replace_export(rows: DataFrame, name: str, folder: str, by: list[str]) -> None:
+    """Writes Parquet partitioned by the columns ``by`` for other readers, and makes the view ``name`` show it.
+
+    Readers see the whole old export until they see the whole new one.
+    """
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
+    rows.write.partitionBy(*by).parquet(path)
+    rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")

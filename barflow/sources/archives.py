@@ -10,8 +10,7 @@ members can be written as one landed-files table on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from barflow.udfs import ship_package
@@ -25,10 +24,12 @@ ARCHIVE_CHECKS = T.StructType([
     T.StructField("csv_members", T.IntegerType()),
 ])
 
-ARCHIVE_MEMBERS = T.StructType([
+# Files of unpacked archives. Each archive also has a row without a member, which tells its status.
+UNPACKED = T.StructType([
     T.StructField("archive_id", T.LongType()),
+    T.StructField("feed", T.StringType()),
+    T.StructField("status", T.StringType()),
     T.StructField("member", T.StringType()),
-    T.StructField("size_bytes", T.LongType()),
     T.StructField("content", T.BinaryType()),
 ])
 
@@ -91,22 +92,19 @@ def _check_batches(batches):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-def _expand_batches(batches):
+def _unpack_batches(batches):
     import pyarrow as pa
 
-    schema = pa.schema([("archive_id", pa.int64()), ("member", pa.string()),
-                        ("size_bytes", pa.int64()), ("content", pa.binary())])
+    schema = pa.schema([("archive_id", pa.int64()), ("feed", pa.string()), ("status", pa.string()),
+                        ("member", pa.string()), ("content", pa.binary())])
     for batch in batches:
-        for aid, payload in zip(batch.column("archive_id").to_pylist(),
-                                batch.column("payload").to_pylist()):
+        for aid, feed, payload in zip(*[batch.column(c).to_pylist() for c in ("archive_id", "feed", "payload")]):
             status, files = inspect_archive(payload)
-            if status != "ok":
-                continue
             latest = dict(files)  # a repeated name: the later member wins
+            rows = 1 + len(latest)
             yield pa.RecordBatch.from_pydict(
-                {"archive_id": [aid] * len(latest), "member": list(latest),
-                 "size_bytes": [len(v) for v in latest.values()],
-                 "content": list(latest.values())}, schema=schema)
+                {"archive_id": [aid] * rows, "feed": [feed] * rows, "status": [status] * rows,
+                 "member": [None, *latest], "content": [None, *latest.values()]}, schema=schema)
 
 
 def check_archives(archives: DataFrame) -> DataFrame:
@@ -115,28 +113,18 @@ def check_archives(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "payload").mapInArrow(_check_batches, ARCHIVE_CHECKS)
 
 
-def expand_archives(archives: DataFrame) -> DataFrame:
-    """Members of every sound, safe archive: ``archive_id, member, size_bytes, content``.
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """The rows of ``UNPACKED`` for every archive, from one pass over it.
 
-    One row per file left after unpacking into the archive's own directory:
-    directory entries give no row, and of two members with one name the
-    later wins. Rejected archives give no rows at all.
+    An archive's first row has no member. It is followed by one row per file
+    left after unpacking into the archive's own directory: directory entries
+    give none, and of two members with one name the later wins. An archive
+    with any status but ``ok`` has no files.
     """
     ship_package()
-    return archives.select("archive_id", "payload").mapInArrow(_expand_batches, ARCHIVE_MEMBERS)
+    return archives.select("archive_id", "feed", "payload").mapInArrow(_unpack_batches, UNPACKED)
 
 
-def as_landed_files(members: DataFrame, archives: DataFrame) -> DataFrame:
-    """Unpacked members as landed files: one directory per archive.
-
-    ``path`` is ``expanded/<feed>/<archive_id>/<member>``, so the usual
-    listing rule (a '.csv' directly inside the run directory) applies, and
-    ``run_id`` is the archive id: each archive is one run.
-    """
-    meta = archives.select("archive_id", "feed")
-    return (members.join(meta, "archive_id")
-            .select(F.monotonically_increasing_id().alias("file_id"),
-                    F.col("archive_id").alias("run_id"),
-                    F.concat_ws("/", F.lit("expanded"), "feed", F.col("archive_id").cast("string"),
-                                "member").alias("path"),
-                    "member", "content", "feed"))
+def is_loadable_member(member: Column) -> Column:
+    """A '.csv' name (case-sensitive) at the top of its archive."""
+    return ~member.contains("/") & member.endswith(".csv")

@@ -86,7 +86,7 @@ def _records_batches(batches, carry=(), bind=REQUIRED_COLUMNS, schema=None):
     import pyarrow as pa
 
     csv.field_size_limit(sys.maxsize)
-    names = [*carry, "file_id", "record", *bind, "extra_fields"]
+    names = [*carry, "file_id", "record", *bind, "extra_fields", "header"]
     cols = {n: [] for n in names}
 
     def flush():
@@ -99,14 +99,16 @@ def _records_batches(batches, carry=(), bind=REQUIRED_COLUMNS, schema=None):
         ids = batch.column("file_id").to_pylist()
         carried = [batch.column(c).to_pylist() for c in carry]
         for i, (fid, content) in enumerate(zip(ids, batch.column("content").to_pylist())):
-            if not content:
-                continue
-            records = _split_records(content)
-            header = next(records, None)
-            if header is None:
-                continue
+            records = _split_records(content) if content else iter(())
+            header = next(records, [])
             pos = _header_positions(header, bind)
             width = len(header)
+            for name in names:
+                cols[name].append(None)
+            for c, values in zip(carry, carried):
+                cols[c][-1] = values[i]
+            cols["file_id"][-1], cols["record"][-1] = fid, 0
+            cols["header"][-1] = header if content else None
             for n, fields in enumerate(records, start=1):
                 for c, values in zip(carry, carried):
                     cols[c].append(values[i])
@@ -116,6 +118,7 @@ def _records_batches(batches, carry=(), bind=REQUIRED_COLUMNS, schema=None):
                 for name, p in zip(bind, pos):
                     cols[name].append(fields[p] if p is not None and p < k else None)
                 cols["extra_fields"].append(k - width if k > width else 0)
+                cols["header"].append(None)
                 if len(cols["file_id"]) >= _BATCH_ROWS:
                     yield flush()
     if cols["file_id"]:
@@ -138,18 +141,15 @@ def _header_batches(batches):
         yield pa.RecordBatch.from_pydict({"file_id": ids, "header": headers}, schema=schema)
 
 
-def scan_records(files: DataFrame, carry: tuple[str, ...] = (),
-                 extra: tuple[str, ...] = ()) -> DataFrame:
-    """Text cells of every data record of the given files.
+def scan_files(files: DataFrame, carry: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:
+    """The header and all data records of the given files, from one pass over each.
 
-    ``files`` holds ``file_id`` and ``content``. One row per record after the
-    header: ``file_id, record`` (1-based), the six required cells bound by the
-    file's header (the first column of a repeated name; NULL when the header
-    lacks it or the record is short) and ``extra_fields``, the number of
-    fields beyond the header. Blank lines are skipped, a byte-order mark is
-    dropped, quoted fields may hold commas, doubled quotes and line breaks.
+    ``files`` holds ``file_id`` and ``content``. Every file has a row with
+    ``record`` 0 and its ``header``, which is null for a file without bytes and
+    empty for one with blank lines only. The rows after it are those of
+    ``scan_records``, whose ``header`` is null.
 
-    ``carry`` names columns of ``files`` copied onto each record (such as
+    ``carry`` names columns of ``files`` copied onto each row (such as
     ``run_id`` and ``path``), which saves a join back to the file list;
     ``extra`` names further header columns to bind as text (such as ``symbol``).
     """
@@ -162,16 +162,30 @@ def scan_records(files: DataFrame, carry: tuple[str, ...] = (),
     fields = [f for f in files.schema.fields if f.name in carry]
     out = T.StructType([*fields, *CSV_RECORDS.fields[:2],
                         *[T.StructField(c, T.StringType()) for c in bind],
-                        CSV_RECORDS.fields[-1]])
+                        CSV_RECORDS.fields[-1], CSV_HEADERS.fields[-1]])
     arrow_schema = pa.schema(
         [(f.name, pa.int64() if isinstance(f.dataType, T.LongType) else pa.string()) for f in fields]
         + [("file_id", pa.int64()), ("record", pa.int32())]
-        + [(c, pa.string()) for c in bind] + [("extra_fields", pa.int32())])
+        + [(c, pa.string()) for c in bind] + [("extra_fields", pa.int32()), ("header", pa.list_(pa.string()))])
     fn = functools.partial(_records_batches, carry=tuple(f.name for f in fields), bind=bind,
                            schema=arrow_schema)
     return files.select(*[f.name for f in fields], "file_id", "content").mapInArrow(fn, out)
 
 
+def scan_records(files: DataFrame, carry: tuple[str, ...] = (),
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Text cells of every data record of the given files.
+
+    One row per record after the header: ``file_id, record`` (1-based), the
+    six required cells bound by the file's header (the first column of a
+    repeated name; NULL when the header lacks it or the record is short) and
+    ``extra_fields``, the number of fields beyond the header. Blank lines are
+    skipped, a byte-order mark is dropped, quoted fields may hold commas,
+    doubled quotes and line breaks. For ``carry`` and ``extra`` see ``scan_files``.
+    """
+    return scan_files(files, carry, extra).where("record > 0").drop("header")
+
+
 def scan_headers(files: DataFrame) -> DataFrame:
     """``file_id, header``: the header fields of each file, NULL for an empty file."""
     ship_package(files.sparkSession)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,10 +12,10 @@ from barflow.functions.bars import hours_after
 from barflow.operators.current import keyed_bars
 from barflow.operators.resample import daily_ohlcv
 from barflow.operators.returns import hourly_log_returns
-from barflow.plans.raw import current_table, upsert_current
-from barflow.schemas import MEASURES, RAW_BARS
 from barflow.operators.stats import exclusive_running_max
-from barflow.sinks import AppendTable, KeyedTable, SnapshotTable
+from barflow.plans.raw import current_table, upsert_current, with_month
+from barflow.schemas import MEASURES, RAW_BARS
+from barflow.sinks import KeyedTable, LoadedTable
 from barflow.streaming.common import arrivals, batch_tag, drain
 
 ALERTS = T.StructType([
@@ -25,58 +27,49 @@ ALERTS = T.StructType([
 ])
 
 
-def upsert_stream(spark: SparkSession, source: str, root: str,
+def upsert_stream(spark: SparkSession, source: str, name: str, folder: str,
                   files_per_batch: int | None = None) -> KeyedTable:
-    """Keep the current version of every bar while raw rows arrive.
+    """Keeps the current version of every bar in ``<name>_current`` while raw rows arrive.
 
-    Each micro-batch is merged into ``<root>/current`` (keyed by source,
-    symbol and hour; latest load wins), rewriting only the months it touches.
+    Each micro-batch rewrites only the months it touches. Merging a batch
+    twice changes nothing, so one that was stopped is simply merged again.
     """
-    table = current_table(spark, f"{root}/current")
+    table = current_table(spark, f"{name}_current", f"{folder}/current")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(table, batch, tag=batch_tag(spark, batch_id))
+        upsert_current(table, batch)
 
-    drain(arrivals(spark, source, RAW_BARS, files_per_batch), process, f"{root}/_checkpoint")
+    drain(arrivals(spark, source, RAW_BARS, files_per_batch), process, f"{folder}/progress")
     return table
 
 
-def _month(c: str = "datetime"):
-    return F.trunc(F.to_date(c), "MM")
+def _months_on(month: str, months: int) -> str:
+    """The first day of the month so many months later, as text."""
+    count = int(month[:4]) * 12 + int(month[5:7]) - 1 + months
+    return f"{count // 12:04d}-{count % 12 + 1:02d}-01"
 
 
-def price_alert_stream(spark: SparkSession, source: str, root: str, threshold: float = 0.05,
+def price_alert_stream(spark: SparkSession, source: str, name: str, folder: str, threshold: float = 0.05,
                        files_per_batch: int | None = None) -> KeyedTable:
     """Alerts on hourly log returns above ``threshold`` in size, kept correct as versions change.
 
-    After each micro-batch is upserted into the current-bar table, alerts
-    are recomputed for the months the batch touched (and the month after,
-    whose first return depends on the touched month's last bar), and those
-    months of the alert table are replaced. An alert whose bar was replaced
-    by a version with a small return disappears; a new large one appears.
+    After each micro-batch is merged into the current bars, alerts are
+    computed anew for the months it touched and the month after each, whose
+    first return depends on the last bar before. An alert whose bar was
+    replaced by a version with a small return disappears; a new large one
+    appears. Only these months' bars are read.
     """
-    current = current_table(spark, f"{root}/current")
-    alerts = KeyedTable(spark, f"{root}/alerts", ALERTS, part_col="month")
+    current = current_table(spark, f"{name}_current", f"{folder}/current")
+    alerts = KeyedTable(spark, f"{name}_alerts", f"{folder}/alerts", ALERTS, part="month")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(spark, batch_id)
-        if alerts.entry_for(tag) is not None:
-            return
-        upsert_current(current, batch, tag=tag)
-        touched = (keyed_bars(batch).select(_month().alias("m"))
-                   .union(keyed_bars(batch).select(_month(hours_after("datetime", 1)).alias("m")))
-                   .distinct())
-        # Bars of the touched months and of the month before each of them.
-        months = (touched.select(F.col("m").alias("month"))
-                  .union(touched.select(F.add_months("m", -1).alias("month"))).distinct())
-        bars = current.read().join(months, "month", "left_semi")
-        rets = hourly_log_returns(bars)
-        fresh = (rets.filter(F.abs("log_return") > threshold)
-                 .withColumn("month", _month())
-                 .join(touched.select(F.col("m").alias("month")), "month", "left_semi"))
-        alerts.replace_parts(fresh, touched.select(F.col("m").alias("month")), tag=tag)
-
-    drain(arrivals(spark, source, RAW_BARS, files_per_batch), process, f"{root}/_checkpoint")
+        touched = upsert_current(current, batch)
+        months = sorted({_months_on(month, on) for month in touched for on in (0, 1)})
+        bars = current.read_parts(sorted({_months_on(month, on) for month in touched for on in (-1, 0, 1)}))
+        fresh = with_month(hourly_log_returns(bars).where(F.abs("log_return") > threshold))
+        alerts.replace_parts(fresh.where(F.col("month").cast("string").isin(months)), months)
+
+    drain(arrivals(spark, source, RAW_BARS, files_per_batch), process, f"{folder}/progress")
     return alerts
 
 
@@ -91,13 +84,15 @@ FIRST_SEEN = T.StructType([
     T.StructField("month", T.DateType()),
 ])
 
+# The latest bar time of some loads.
 LOAD_MAXIMA = T.StructType([
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("max_datetime", T.TimestampNTZType()),
 ])
 
-LATE_COUNTS = T.StructType([
-    T.StructField("batch_id", T.LongType()),
+COUNTS = T.StructType([
+    T.StructField("load_date", T.DateType()),
+    T.StructField("kept_rows", T.LongType()),
     T.StructField("late_rows", T.LongType()),
 ])
 
@@ -117,7 +112,8 @@ def earliest_version(rows: DataFrame) -> DataFrame:
                            F.col("loaded_at").alias("at")))
     return (rows.groupBy("source", "symbol", "datetime").agg(first.alias("w"))
             .select("source", "symbol", "datetime", *[F.col(f"w.{m}").alias(m) for m in MEASURES],
-                    F.col("w.at").alias("loaded_at"), _month().alias("month")))
+                    F.col("w.at").alias("loaded_at"),
+                    F.trunc(F.to_date("datetime"), "MM").alias("month")))
 
 
 def row_watermarks(rows: DataFrame, state: DataFrame, delay_hours: int) -> DataFrame:
@@ -161,64 +157,85 @@ def compact_state(state: DataFrame, rows: DataFrame) -> DataFrame:
             .filter(F.col("max_datetime").isNotNull()))
 
 
-def daily_bars_stream(spark: SparkSession, source: str, root: str, delay_hours: int = 48,
-                      files_per_batch: int | None = None,
-                      end_of_input: bool = False) -> AppendTable:
+def _closing_mark(state: DataFrame, delay_hours: int) -> str | None:
+    """The bar time before which no more rows can count, as text, or None.
+
+    More rows of the latest load may come, and their watermark comes from the loads before it.
+    """
+    before = state.orderBy("loaded_at").collect()[:-1]
+    return before and str(before[-1]["max_datetime"] - timedelta(hours=delay_hours)) or None
+
+
+class WatermarkedDays:
+    """The tables behind a stream of daily bars: bars by first version, counts, closed days and progress."""
+
+    def __init__(self, spark: SparkSession, name: str, folder: str, delay_hours: int = 48) -> None:
+        self.delay_hours = delay_hours
+        self.first = KeyedTable(spark, f"{name}_first_seen", f"{folder}/first_seen", FIRST_SEEN, part="month")
+        self.counts, self.daily, self._loads = [
+            LoadedTable(spark, f"{name}_{kind}", f"{folder}/{kind}", schema)
+            for kind, schema in (("counts", COUNTS), ("daily", DAILY), ("loads", LOAD_MAXIMA))]
+
+    def add(self, batch: DataFrame, tag: str) -> None:
+        """Takes a batch of raw rows. One that was stopped halfway can be added again."""
+        if tag in self._loads.loads():
+            return
+        keyed = keyed_bars(batch).checkpoint()
+        state = compact_state(self._loads.read(), keyed.limit(0)).checkpoint()
+        late = F.coalesce(F.col("datetime") < F.col("watermark"), F.lit(False))
+        marked = row_watermarks(keyed, state, self.delay_hours).withColumn("late", late).checkpoint()
+        self.first.upsert(with_month(marked.where("NOT late")), earliest_version)
+        # A row counts for the UTC date of its load.
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+        self.counts.append(marked.groupBy(day.alias("load_date")).agg(
+            F.count("*").alias("kept_rows"), F.count_if("late").alias("late_rows")), tag)
+        after = compact_state(state, keyed).checkpoint()
+        self._emit(_closing_mark(state, self.delay_hours), _closing_mark(after, self.delay_hours), tag)
+        self._loads.append(after, tag)
+
+    def finish(self) -> None:
+        """Emits the days that are still open, as no more rows will come."""
+        state = compact_state(self._loads.read(), self.first.read().limit(0))
+        self._emit(_closing_mark(state, self.delay_hours), None, "end-of-input")
+
+    def _emit(self, done: str | None, upto: str | None, load: str) -> None:
+        """Appends the days that end after ``done`` and not after ``upto``; reads only their months."""
+        if upto is None and load != "end-of-input":
+            return
+        months = [month for month in self.first.parts()
+                  if (done is None or month >= done[:8] + "01") and (upto is None or month <= upto)]
+        end = F.date_add(F.to_date("datetime"), 1).cast("timestamp_ntz")
+        bars = self.first.read_parts(months)
+        bars = bars.where(end > F.lit(done).cast("timestamp_ntz")) if done else bars
+        bars = bars.where(end <= F.lit(upto).cast("timestamp_ntz")) if upto else bars
+        self.daily.append(daily_ohlcv(bars), load)
+
+
+def daily_bars_stream(spark: SparkSession, source: str, name: str, folder: str, delay_hours: int = 48,
+                      files_per_batch: int | None = None, end_of_input: bool = False) -> WatermarkedDays:
     """Daily bars from the raw stream, each day closed behind a watermark of ``delay_hours``.
 
     A row is late, and dropped, when its bar time is before its watermark
     (the latest bar time among rows loaded strictly earlier, minus the delay).
-    The first loaded version of each bar counts. A day is emitted once the
-    watermark has passed its end. A stream cannot know that no more input
-    will come, so days still open stay open after a run, unless the caller
-    says the input has ended (``end_of_input``), which emits them after the
-    last batch. Late rows are counted per batch in ``<root>/late``. Arrival
-    files must come in load-time order.
+    The first loaded version of each bar counts. A day is emitted to
+    ``<name>_daily`` once no row can count for it any more. A stream cannot
+    know that its input has ended; ``end_of_input`` says so and emits the days
+    still open. ``<name>_counts`` has rows and late rows by load date, which
+    add up over batches. Files must arrive in order of their load times; one
+    load time may span several.
     """
-    first = KeyedTable(spark, f"{root}/first_seen", FIRST_SEEN, part_col="month")
-    loads = SnapshotTable(spark, f"{root}/loads", LOAD_MAXIMA)
-    late = AppendTable(spark, f"{root}/late", LATE_COUNTS)
-    daily = AppendTable(spark, f"{root}/daily", DAILY)
-
-    def emit(upto) -> None:
-        """Append, in one commit, daily bars of closed days not emitted yet.
-
-        A day is closed when it ends at or before ``upto`` (or always, when
-        ``upto`` is None). Emitted days are read from the output itself, so
-        an emission interrupted before its commit is simply redone.
-        """
-        done = daily.read().select("day").distinct()
-        bars = first.read().withColumn("day", F.to_date("datetime"))
-        if upto is not None:
-            end = F.lit(upto.isoformat(sep=" ")).cast("timestamp_ntz")
-            bars = bars.filter(F.date_add("day", 1).cast("timestamp_ntz") <= end)
-        bars = bars.join(done, "day", "left_anti").drop("day")
-        daily.append(daily_ohlcv(bars))
+    days = WatermarkedDays(spark, name, folder, delay_hours)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(spark, batch_id)
-        if loads.entry_for(tag) is not None:
-            return
-        keyed = keyed_bars(batch).checkpoint()
-        state = loads.read()
-        marked = row_watermarks(keyed, state, delay_hours).checkpoint()
-        on_time = marked.filter(F.col("watermark").isNull()
-                                | (F.col("datetime") >= F.col("watermark")))
-        n_late = marked.count() - on_time.count()
-        first.upsert(earliest_version(on_time.drop("watermark")), earliest_version, tag=tag)
-        late.append(spark.createDataFrame([(batch_id, n_late)], LATE_COUNTS), tag=tag)
-        loads.publish(compact_state(state, keyed), tag=tag)
-        top = loads.read().agg(F.max("max_datetime")).first()[0]
-        if top is not None:
-            emit(_minus_hours(top, delay_hours))
-
-    drain(arrivals(spark, source, RAW_BARS, files_per_batch), process, f"{root}/_checkpoint")
-    if end_of_input:
-        emit(None)
-    return daily
+        days.add(batch, batch_tag(spark, batch_id))
 
+    drain(arrivals(spark, source, RAW_BARS, files_per_batch), process, f"{folder}/progress")
+    if end_of_input:
+        days.finish()
+    return days
 
-def _minus_hours(ts, hours: int):
-    import datetime as dt
 
-    return ts - dt.timedelta(hours=hours)
+def late_counts(days: WatermarkedDays) -> DataFrame:
+    """``load_date, kept_rows, late_rows``: what each day's load brought, and lost to the watermark."""
+    return days.counts.read().groupBy("load_date").agg(
+        F.sum("kept_rows").alias("kept_rows"), F.sum("late_rows").alias("late_rows"))

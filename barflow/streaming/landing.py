@@ -6,21 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barflow.operators.validation import ACCEPTED_STATUSES
-from barflow.plans.load import LOADED_COLUMNS, load_files_with_quarantine, stage_landing
-from barflow.schemas import LOADED_BARS, MEASURES
-from barflow.sinks import AppendTable
-from barflow.sources.archives import as_landed_files, check_archives, expand_archives
+from barflow.plans.daily import accepted_archives
+from barflow.plans.load import QUARANTINE, load_files
+from barflow.schemas import LOADED_BARS, MEASURES, REJECTED
+from barflow.sinks import LoadedTable
+from barflow.sources.archives import UNPACKED
 from barflow.sources.landing import loadable_files
 from barflow.streaming.common import arrivals, batch_tag, drain
 
-QUARANTINE = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("run_id", T.LongType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("status", T.StringType()),
-])
-
 ARCHIVE_BARS = T.StructType([
     T.StructField("archive_id", T.LongType()),
     T.StructField("member", T.StringType()),
@@ -28,71 +21,43 @@ ARCHIVE_BARS = T.StructType([
     *[T.StructField(m, T.DoubleType()) for m in MEASURES],
 ])
 
-ARCHIVE_REJECTS = T.StructType([
-    T.StructField("archive_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("detail", T.StringType()),
-])
-
 
-def ingest_landing_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
-                          files_per_batch: int | None = None) -> AppendTable:
-    """Load landed files as they arrive: good files to ``<root>/raw``, bad ones to quarantine.
+def ingest_landing_stream(spark: SparkSession, source: str, schema: T.StructType, name: str, folder: str,
+                          files_per_batch: int | None = None) -> LoadedTable:
+    """Loads landed files as they arrive: good ones to ``<name>_raw``, bad ones to ``<name>_quarantine``.
 
     ``source`` is a folder of Parquet files of landed-file rows (``file_id,
-    run_id, path, modified_at, content``). Each file is judged on its own,
-    as :func:`barflow.plans.load.load_files_with_quarantine` does.
+    run_id, path, modified_at, content``). Each file is judged on its own. The
+    tables' files and the stream's progress lie below ``folder``.
     """
-    raw = AppendTable(spark, f"{root}/raw", LOADED_BARS)
-    quarantine = AppendTable(spark, f"{root}/quarantine", QUARANTINE)
+    raw = LoadedTable(spark, f"{name}_raw", f"{folder}/raw", LOADED_BARS)
+    quarantine = LoadedTable(spark, f"{name}_quarantine", f"{folder}/quarantine", QUARANTINE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(spark, batch_id)
-        if raw.entry_for(tag) is not None:
-            return
-        rows, rejected = load_files_with_quarantine(loadable_files(batch))
-        quarantine.append(rejected, tag=tag)
-        raw.append(rows.select(*LOADED_COLUMNS), tag=tag)
+        load_files(loadable_files(batch), raw, quarantine, batch_tag(spark, batch_id))
 
-    drain(arrivals(spark, source, schema, files_per_batch), process, f"{root}/_checkpoint")
+    drain(arrivals(spark, source, schema, files_per_batch), process, f"{folder}/progress")
     return raw
 
 
-def ingest_archive_stream(spark: SparkSession, source: str, schema: T.StructType, root: str,
-                          files_per_batch: int | None = None) -> AppendTable:
-    """Load downloaded archives as they arrive, each archive one all-or-nothing run.
+def ingest_archive_stream(spark: SparkSession, source: str, schema: T.StructType, name: str, folder: str,
+                          files_per_batch: int | None = None) -> LoadedTable:
+    """Loads downloaded archives as they arrive, each archive as one load of ``<name>_raw``.
 
     ``source`` is a folder of Parquet files of archive rows (``archive_id,
     feed, archive_path, fetched_at, payload``). An archive that fails its
     checks, or holds a loadable CSV that fails, appends nothing and is
-    reported in ``<root>/rejected`` with its reason.
+    listed in ``<name>_rejected`` with its reason.
     """
-    raw = AppendTable(spark, f"{root}/raw", ARCHIVE_BARS)
-    rejected = AppendTable(spark, f"{root}/rejected", ARCHIVE_REJECTS)
+    raw = LoadedTable(spark, f"{name}_raw", f"{folder}/raw", ARCHIVE_BARS)
+    landing = LoadedTable(spark, f"{name}_landing", f"{folder}/landing", UNPACKED)
+    rejected = LoadedTable(spark, f"{name}_rejected", f"{folder}/rejected", REJECTED)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tag = batch_tag(spark, batch_id)
-        if raw.entry_for(tag) is not None:
-            return
-        archives = batch.checkpoint()
-        checks = check_archives(archives)
-        bad_archives = checks.filter(F.col("status") != "ok").select(
-            "archive_id", "status", F.lit(None).cast("string").alias("detail"))
-        landed = as_landed_files(expand_archives(archives), archives).checkpoint()
-        files = loadable_files(landed).join(landed.select("file_id", "member"), "file_id")
-        typed, statuses = stage_landing(files)
-        statuses = statuses.checkpoint()
-        bad_files = (statuses.filter(~F.col("status").isin(*ACCEPTED_STATUSES))
-                     .join(files.select("file_id", "path"), "file_id")
-                     .select(F.col("run_id").alias("archive_id"), "status",
-                             F.col("path").alias("detail")))
-        failed_runs = bad_files.select("archive_id").distinct()
-        rows = (typed.withColumnRenamed("run_id", "archive_id")
-                .join(failed_runs, "archive_id", "left_anti")
-                .join(files.select("file_id", "member"), "file_id")
-                .select("archive_id", "member", "datetime", *MEASURES))
-        rejected.append(bad_archives.unionByName(bad_files), tag=tag)
-        raw.append(rows, tag=tag)
+        runs, typed = accepted_archives(batch, landing, rejected, batch_tag(spark, batch_id))
+        rows = typed.select(F.col("run_id").alias("archive_id"), F.col("path").alias("member"), "datetime", *MEASURES,
+                            F.concat(F.lit("archive-"), F.col("run_id").cast("string")).alias("load"))
+        raw.append_each(rows, [f"archive-{run}" for run in runs])
 
-    drain(arrivals(spark, source, schema, files_per_batch), process, f"{root}/_checkpoint")
+    drain(arrivals(spark, source, schema, files_per_batch), process, f"{folder}/progress")
     return raw

@@ -14,7 +14,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from barflow.plans.daily import daily_bar_load_job
-from barflow.session import work_dir
+from barflow.sinks import job_tables
 from barflow.streaming.landing import ingest_archive_stream
 from tests.conftest import duck
 
@@ -117,9 +117,9 @@ def test_archive_stream_equals_plain_reading(spark, tables):
         for member, r in rows:
             want[str((aid, member, *r))] += 1
     table = spark.read.parquet(f"{folder}/price_archives.parquet")
-    root = work_dir(spark, "test-archive-stream")
+    name, root = job_tables(spark, "test_archive_stream")
     table.orderBy("fetched_at").coalesce(1).write.parquet(f"{root}/in")
-    raw = ingest_archive_stream(spark, f"{root}/in", table.schema, f"{root}/job")
+    raw = ingest_archive_stream(spark, f"{root}/in", table.schema, name, root)
     got = Counter(str(tuple(r)) for r in raw.read().collect())
     assert got == want and sum(want.values()) > 0
 

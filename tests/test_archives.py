@@ -8,7 +8,7 @@ import zipfile
 
 from pyspark.sql import types as T
 
-from barflow.sources.archives import check_archives, expand_archives
+from barflow.sources.archives import check_archives, unpack_archives
 
 ARCHIVES = T.StructType([
     T.StructField("archive_id", T.LongType()),
@@ -57,7 +57,7 @@ def test_archive_statuses(spark):
 
 def test_expand_keeps_later_duplicate_and_skips_rejected(spark):
     good = zip_of([("a.csv", CSV), ("dir/", b""), ("dir/b.csv", CSV), ("a.csv", CSV + CSV)])
-    rows = expand_archives(frame(spark, [good, b"<html>", zip_of([("../x.csv", CSV)])])).collect()
-    got = {(r["archive_id"], r["member"]): r["size_bytes"] for r in rows}
-    assert got == {(1, "a.csv"): 2 * len(CSV), (1, "dir/b.csv"): len(CSV)}
-    assert {bytes(r["content"]) for r in rows if r["member"] == "a.csv"} == {CSV + CSV}
+    rows = unpack_archives(frame(spark, [good, b"<html>", zip_of([("../x.csv", CSV)])])).collect()
+    assert {r["archive_id"]: r["status"] for r in rows if r["member"] is None} == {1: "ok", 2: "not_zip", 3: "unsafe_path"}
+    got = {(r["archive_id"], r["member"]): bytes(r["content"]) for r in rows if r["member"] is not None}
+    assert got == {(1, "a.csv"): CSV + CSV, (1, "dir/b.csv"): CSV}

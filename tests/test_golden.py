@@ -11,7 +11,9 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from barflow.plans.daily import ensure_tables, run_daily_load
-from barflow.session import work_dir
+from barflow.schemas import REJECTED
+from barflow.sinks import LoadedTable, job_tables
+from barflow.sources.archives import UNPACKED
 
 A = b"datetime,open,high,low,close,volume\n" \
     b"2024-01-01 00:00:00,100.0,110.0,95.0,105.5,12.5\n" \
@@ -38,11 +40,13 @@ def golden_zip() -> bytes:
 
 
 def test_two_daily_runs(spark):
-    root = work_dir(spark, "test-golden")
-    raw, curated = ensure_tables(spark, root)
+    name, root = job_tables(spark, "test_golden")
+    raw, curated = ensure_tables(spark, name.replace(".", "_"), root)
+    kept = [LoadedTable(spark, f"{name}_{kind}", f"{root}/{kind}", schema)
+            for kind, schema in (("landing", UNPACKED), ("rejected", REJECTED))]
     when = dt.datetime(2024, 1, 2)
     first = spark.createDataFrame([(1, "feed", "downloads/1.zip", when, golden_zip())], ARCHIVES)
-    run_daily_load(spark, first, raw, curated, f"{root}/run1")
+    run_daily_load(first, raw, curated, *kept)
     rows = curated.read().collect()
     assert sorted(r["id"] for r in rows) == [1, 2, 3, 4, 5]
     assert sorted((r["date"], r["price_usd"]) for r in rows if r["price_usd"] is not None) == [
@@ -54,7 +58,13 @@ def test_two_daily_runs(spark):
     assert [r["date"] for r in rows if r["price_usd"] is None] == [dt.datetime(2024, 1, 1, 2)]
     missing = [r for r in raw.read().collect() if r["datetime"] == dt.datetime(2024, 1, 1, 2)]
     assert math.isnan(missing[0]["close"]) and math.isnan(missing[0]["volume"])
-    second = spark.createDataFrame([(2, "feed", "downloads/1.zip", when, golden_zip())], ARCHIVES)
-    run_daily_load(spark, second, raw, curated, f"{root}/run2")
-    assert raw.read().count() == 10
-    assert sorted(r["id"] for r in curated.read().collect()) == list(range(6, 16))
+    second = spark.createDataFrame([(2, "feed", "downloads/1.zip", when, golden_zip()),
+                                    (3, "feed", "downloads/3.zip", when, b"<html>")], ARCHIVES)
+    run_daily_load(second, raw, curated, *kept)
+    assert raw.read().count() == 10 and raw.loads().keys() == {"archive-1", "archive-2"}
+    # The second run added its own rows; the first one's kept their ids.
+    assert sorted(r["id"] for r in curated.read().collect()) == list(range(1, 11))
+    assert {r["id"] for r in curated.read_loads().where("load = 'archive-1'").collect()} == {1, 2, 3, 4, 5}
+    assert [tuple(r) for r in kept[1].read().collect()] == [(3, "not_zip", None)]
+    run_daily_load(second, raw, curated, *kept)
+    assert raw.read().count() == curated.read().count() == 10

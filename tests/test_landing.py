@@ -15,8 +15,10 @@ from pyspark.sql import types as T
 
 from barflow.operators.validation import classify_files, header_bindings, type_records
 from barflow.plans.landing import csv_scan_job
-from barflow.plans.load import load_files_with_quarantine, load_runs_all_or_nothing
-from barflow.sources.landing import discover_csv, loadable_files, scan_headers, scan_records
+from barflow.plans.load import QUARANTINE, load_files, load_landed_runs
+from barflow.schemas import LOADED_BARS, REJECTED
+from barflow.sinks import LoadedTable, job_tables
+from barflow.sources.landing import discover_csv, loadable_files, scan_files, scan_headers, scan_records
 
 LANDING = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -169,37 +171,49 @@ STATUS_FILES = [
 def test_file_status_is_first_failing_check(spark):
     files = loadable_files(landing(spark, STATUS_FILES))
     got = {r["file_id"]: (r["status"], r["records"], r["bad_records"])
-           for r in classify_files(files, scan_headers(files),
-                                   type_records(scan_records(files))).collect()}
+           for r in classify_files(type_records(scan_files(files, carry=("run_id", "path")))).collect()}
     assert got == {1: ("zero_byte", 0, 0), 2: ("missing_column", 1, 0),
                    3: ("long_row", 2, 2), 4: ("bad_datetime", 1, 1), 5: ("bad_number", 1, 1),
                    6: ("header_only", 0, 0), 7: ("ok", 1, 0)}
 
 
+def load_tables(spark, schema):
+    name, folder = job_tables(spark, "test_landing")
+    return [LoadedTable(spark, f"{name}_{kind}", f"{folder}/{kind}", s) for kind, s in (("raw", LOADED_BARS), ("bad", schema))]
+
+
 def test_run_is_all_or_nothing(spark):
     files = loadable_files(landing(spark, [
         (1, 1, "a.csv", GOOD), (2, 1, "b.csv", b"datetime,open,high,low,close,volume\n"),
         (3, 2, "a.csv", GOOD), (4, 2, "bad.csv", b"datetime,open,high,low,close,volume\nx,1,1,1,1,1\n"),
         (5, 3, "a.csv", GOOD), (6, 3, "a2.csv", GOOD)]))
-    rows, rejected = load_runs_all_or_nothing(files)
-    assert sorted(r["run_id"] for r in rows.collect()) == [1, 3, 3]
-    assert [(r["file_id"], r["status"]) for r in rejected.collect()] == [(4, "bad_datetime")]
+    raw, rejected = load_tables(spark, REJECTED)
+    assert load_landed_runs(files, raw, rejected) == [1, 3]
+    assert sorted(r["run_id"] for r in raw.read().collect()) == [1, 3, 3]
+    assert raw.loads() == {"run-1": 0, "run-3": 0}
+    assert [tuple(r) for r in rejected.read().collect()] == [(2, "bad_datetime", "landing/feed/2024-01-02/bad.csv")]
+    load_landed_runs(files, raw, rejected)
+    assert raw.read().count() == 3
 
 
 def test_quarantine_loads_good_files_of_bad_runs(spark):
     files = loadable_files(landing(spark, [
         (3, 2, "a.csv", GOOD), (4, 2, "bad.csv", b"datetime,open,high,low,close,volume\nx,1,1,1,1,1\n")]))
-    rows, rejected = load_files_with_quarantine(files)
-    assert [r["path"].rsplit("/", 1)[-1] for r in rows.collect()] == ["a.csv"]
-    assert [r["status"] for r in rejected.collect()] == ["bad_datetime"]
+    raw, quarantine = load_tables(spark, QUARANTINE)
+    load_files(files, raw, quarantine)
+    assert [r["path"].rsplit("/", 1)[-1] for r in raw.read().collect()] == ["a.csv"]
+    assert [(r["file_id"], r["status"]) for r in quarantine.read().collect()] == [(4, "bad_datetime")]
 
 
 def test_column_order_does_not_change_the_load(spark):
     a = b"datetime,open,high,low,close,volume\n2024-01-01 00:00:00,1,2,0.5,1.5,10\n"
     b = b"volume,close,low,high,open,datetime\n10,1.5,0.5,2,1,2024-01-01 00:00:00\n"
-    ra, _ = load_runs_all_or_nothing(loadable_files(landing(spark, [(1, 1, "x.csv", a)])))
-    rb, _ = load_runs_all_or_nothing(loadable_files(landing(spark, [(1, 1, "x.csv", b)])))
-    assert [tuple(r)[2:] for r in ra.collect()] == [tuple(r)[2:] for r in rb.collect()]
+    found = []
+    for content in (a, b):
+        raw, rejected = load_tables(spark, REJECTED)
+        load_landed_runs(loadable_files(landing(spark, [(1, 1, "x.csv", content)])), raw, rejected)
+        found.append([tuple(r) for r in raw.read().collect()])
+    assert found[0] == found[1] and len(found[0]) == 1
 
 
 def test_scan_of_real_tables_matches_brute_force(spark, tables):

@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from barflow.plans.load import load_runs_all_or_nothing
+from barflow.plans.load import judge_runs, stage_files
 from barflow.sources.landing import loadable_files
 
 COLUMNS = ["datetime", "open", "high", "low", "close", "volume"]
@@ -64,10 +64,10 @@ def test_load_is_invariant(spark, rows, order, extra, quote_all, crlf, pieces):
     files = [(i, 1, f"landing/f/2024-02-01/part{i}.csv", now,
               render(c, list(order), extra, quote_all, "\r\n" if crlf else "\n"))
              for i, c in enumerate(chunks)]
-    got, rejected = load_runs_all_or_nothing(loadable_files(spark.createDataFrame(files, LANDING)))
-    assert rejected.count() == 0
+    got, statuses = stage_files(loadable_files(spark.createDataFrame(files, LANDING)))
+    assert judge_runs(statuses)[0] == [1]
     base = dt.datetime(2024, 1, 1)
     want = sorted(str((base + dt.timedelta(hours=h), *[expected(m) for m in ms]))
                   for h, *ms in rows)
-    have = sorted(str(tuple(r)[2:]) for r in got.collect())
+    have = sorted(str(tuple(r)) for r in got.select("datetime", "open", "high", "low", "close", "volume").collect())
     assert have == want

@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 from barflow.operators.graph import connected_components
 from barflow.operators.ids import with_consecutive_ids
 from barflow.session import work_dir
-from barflow.sinks import AppendTable, SnapshotTable
+from barflow.sinks import LoadedTable, job_tables
 from barflow.sources.archives import _unsafe
 from barflow.sources.landing import _split_records
 
 
-@pytest.mark.parametrize("kind, write", [(AppendTable, "append"), (SnapshotTable, "publish")])
-def test_a_table_can_be_written_after_a_failed_write(spark, kind, write):
-    table = kind(spark, f"{work_dir(spark, 'retry')}/t")
+def test_a_failed_load_shows_nothing_and_can_be_repeated(spark):
+    name, folder = job_tables(spark, "retry")
+    table = LoadedTable(spark, f"{name}_t", folder, spark.createDataFrame([], "v string").schema)
     bad = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("made up"))).otherwise(
         F.lit("x")).alias("v"))
-    with pytest.raises(PySparkException):
-        getattr(table, write)(bad)
-    getattr(table, write)(spark.range(3).select(F.lit("x").alias("v")))
+    for write in (lambda: table.append(bad, "a"), lambda: table.append_each(bad.withColumn("load", F.lit("a")), ["a"]),
+                  lambda: table.replace(bad.withColumn("load", F.lit("a")), ["a"])):
+        with pytest.raises(PySparkException):
+            write()
+        assert table.read().count() == 0 and table.loads() == {}
+    table.append(spark.range(3).select(F.lit("x").alias("v")), "a")
     assert table.read().count() == 3
 
 
