@@ -12,7 +12,7 @@ Layout:
   time arithmetic, finite checks).
 * ``operators`` -- DataFrame-to-DataFrame building blocks (validation,
   current bars, resampling, returns, indicators, sketches, models).
-* ``sinks``     -- tables with atomic publish: append-only, snapshot and keyed.
+* ``sinks``     -- catalog tables that change in one step, and a JDBC writer.
 * ``plans``     -- the jobs a data team runs, each taking ``(spark, tables_dir)``.
 * ``streaming`` -- Structured Streaming versions of the ingest and upsert jobs.
 """

@@ -54,6 +54,13 @@ def archive_expand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "archive_id", "member", F.octet_length("content").cast("long").alias("size_bytes"))
 
 
+def archive_csv_files(unpacked: DataFrame) -> DataFrame:
+    """The CSV files that a load of unpacked archives reads; each archive is a run."""
+    return unpacked.where(is_loadable_member(F.col("member"))).select(
+        F.monotonically_increasing_id().alias("file_id"), F.col("archive_id").alias("run_id"),
+        F.col("member").alias("path"), "feed", "content")
+
+
 def accepted_archives(archives: DataFrame, landing: LoadedTable, rejected: LoadedTable,
                       batch: str | None = None) -> tuple[list[int], DataFrame]:
     """The archives that may be loaded, in download order, and the typed records of their CSV files.
@@ -64,10 +71,7 @@ def accepted_archives(archives: DataFrame, landing: LoadedTable, rejected: Loade
     """
     sound = unpack(archives, landing, rejected, batch and f"{batch}-unpacked")
     own = landing.read_loads().where(F.col("load").isin([f"archive-{run}" for run in sound]))
-    files = own.where(is_loadable_member(F.col("member"))).select(
-        F.monotonically_increasing_id().alias("file_id"), F.col("archive_id").alias("run_id"),
-        F.col("member").alias("path"), "feed", "content")
-    typed, statuses = stage_files(files, carry=("feed",), extra=("symbol",))
+    typed, statuses = stage_files(archive_csv_files(own), carry=("feed",), extra=("symbol",))
     runs, failing = judge_runs(statuses)
     rejected.append(failing, batch and f"{batch}-read")
     # An archive without a CSV file is accepted and adds nothing.
@@ -180,3 +184,43 @@ def incremental_bar_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                   LoadedTable(spark, f"{name}_landing", f"{folder}/landing", UNPACKED),
                   LoadedTable(spark, f"{name}_rejected", f"{folder}/rejected", REJECTED))
     return added.read()
+
+
+# -- what a provider changed -----------------------------------------------------------
+
+def revisions(archives: DataFrame, typed: DataFrame) -> DataFrame:
+    """How the bars of each archive differ from the one before of the same feed, by member file.
+
+    ``archives``: ``archive_id, feed, fetched_at`` of the archives to compare;
+    ``typed``: their typed records. Bars are told by member and ``datetime``,
+    the last valid record of each counting. Every bar takes part as a new one
+    in its own archive's comparison and as an old one in the next's, so both
+    sides meet in a grouping, without a join.
+    """
+    in_order = Window.partitionBy("feed").orderBy("fetched_at", "archive_id")
+    pairs = archives.select("archive_id", F.lag("archive_id").over(in_order).alias("previous_id"),
+                            F.lead("archive_id").over(in_order).alias("next_id"))
+    bars = (typed.where("valid").groupBy(F.col("run_id").alias("archive_id"), F.col("path").alias("member"), "datetime")
+            .agg(F.max_by(F.struct(*[(F.col(m) + F.lit(0.0)).alias(m) for m in MEASURES]), "record").alias("values")))
+    tagged = bars.join(pairs, "archive_id")
+    new = tagged.where("previous_id IS NOT NULL").select("archive_id", "previous_id", "member", "datetime",
+                                                         F.col("values").alias("new"), F.lit(None).alias("old"))
+    old = tagged.where("next_id IS NOT NULL").select(F.col("next_id").alias("archive_id"), F.col("archive_id").alias("previous_id"),
+                                                     "member", "datetime", F.lit(None).alias("new"), F.col("values").alias("old"))
+    both = new.unionByName(old).groupBy("archive_id", "previous_id", "member", "datetime").agg(
+        F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old"))
+    there, was, same = F.col("new").isNotNull(), F.col("old").isNotNull(), F.col("new") == F.col("old")
+    return both.groupBy("archive_id", "previous_id", "member").agg(
+        F.count_if(~was).alias("added"), F.count_if(~there).alias("removed"),
+        F.count_if(there & was & ~same).alias("revised"), F.count_if(there & was & same).alias("unchanged"))
+
+
+def archive_revision_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars added, removed and revised by each download of a feed's history."""
+    name, folder = job_tables(spark, "archive_revision_report")
+    archives = price_archives(spark, tables_dir)
+    landing = LoadedTable(spark, f"{name}_landing", f"{folder}/landing", UNPACKED)
+    sound = unpack(archives, landing, LoadedTable(spark, f"{name}_rejected", f"{folder}/rejected", REJECTED))
+    typed, _ = stage_files(archive_csv_files(landing.read()), carry=("feed",))
+    kept = spark.createDataFrame([(archive,) for archive in sound], "archive_id long")
+    return revisions(archives.join(kept, "archive_id", "left_semi"), typed)

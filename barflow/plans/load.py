@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from barflow.functions.bars import to_price_decimal
+from barflow.functions.bars import normalize_symbol, to_price_decimal
+from barflow.operators.current import keyed_bars
+from barflow.operators.quality import quarantine_reason
 from barflow.operators.validation import ACCEPTED_STATUSES, classify_files, type_records
 from barflow.schemas import LOAD_RUNS, LOADED_BARS, MEASURES, RAW_DECIMAL, REJECTED
 from barflow.session import shared_root
 from barflow.sinks import LoadedTable, job_tables
 from barflow.sources.landing import is_loadable_name, loadable_files, scan_files
-from barflow.sources.tables import landing_files, load_runs
+from barflow.sources.tables import landing_files, load_runs, raw_bars
 
 LOADED_COLUMNS = ["run_id", "path", "datetime", *MEASURES]
 
@@ -255,3 +257,44 @@ def load_raw_decimal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_raw_decimal(loadable_files(landing_files(spark, tables_dir)), raw,
                      LoadedTable(spark, f"{name}_rejected", f"{folder}/rejected", REJECTED))
     return raw.read()
+
+
+# -- bars that raw lacks although a file with them has landed -----------------------------
+
+BACKFILLED = T.StructType([
+    T.StructField("source", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("datetime", T.TimestampNTZType()),
+    *[T.StructField(m, T.DoubleType()) for m in MEASURES],
+    T.StructField("file_id", T.LongType()),
+])
+
+
+def backfill_missing_bars(landing: DataFrame, raw: DataFrame, added: LoadedTable) -> DataFrame:
+    """Appends to ``added``, as one load, the usable bars of good files for which neither it nor ``raw`` has any version.
+
+    The files need a column ``symbol``; their source is the feed in their
+    path. Of several records for one bar, that of the file modified last
+    counts, then of the greatest file id, then the later record. Returns the
+    rows of this call.
+    """
+    typed, statuses = stage_files(loadable_files(landing), extra=("symbol",))
+    good = statuses.where("status = 'ok'").join(landing.select("file_id", "modified_at"), "file_id").select("file_id", "modified_at")
+    records = typed.join(good, "file_id").withColumn("source", F.split_part("path", F.lit("/"), F.lit(2)))
+    usable = (quarantine_reason(records.withColumn("loaded_at", F.struct("modified_at", "file_id", "record")))
+              .where("reason IS NULL").withColumn("symbol", normalize_symbol("symbol")))
+    key = ["source", "symbol", "datetime"]
+    held = keyed_bars(raw).select(key).unionByName(added.read().select(key))
+    missing = (usable.join(held, key, "left_anti").groupBy(key)
+               .agg(F.max_by(F.struct(*MEASURES, "loaded_at.file_id"), "loaded_at").alias("row")).select(*key, "row.*"))
+    before = added.loads()
+    added.append(missing)
+    new = [load for load in added.loads() if load not in before]
+    return added.read_loads().where(F.col("load").isin(new)).drop("load")
+
+
+def backfill_missing_bars_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append every usable landed bar that raw lacks; return the appended rows."""
+    name, folder = job_tables(spark, "backfill_missing_bars")
+    added = LoadedTable(spark, f"{name}_added", f"{folder}/added", BACKFILLED)
+    return backfill_missing_bars(landing_files(spark, tables_dir), raw_bars(spark, tables_dir), added)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from barflow.plans import bars, curated, daily, landing, raw
+from barflow.plans import bars, curated, daily, history, landing, raw
 from tests.conftest import assert_same_rows, duck
 
 PAIRS = {
@@ -43,6 +43,10 @@ PAIRS = {
     "coverage_calendar": (bars.coverage_calendar_job, bars.COVERAGE_CALENDAR_SQL),
     "gap_filled_hourly_grid": (bars.gap_filled_hourly_grid_job, bars.GAP_FILLED_HOURLY_GRID_SQL),
     "price_outlier_flags": (bars.price_outlier_flags_job, bars.PRICE_OUTLIER_FLAGS_SQL),
+    "bar_version_history": (history.bar_version_history_job, history.BAR_VERSION_HISTORY_SQL),
+    "recover_missing_symbols": (history.recover_missing_symbols_job, history.RECOVER_MISSING_SYMBOLS_SQL),
+    "point_in_time_features": (history.point_in_time_features_job, history.POINT_IN_TIME_FEATURES_SQL),
+    "market_index": (history.market_index_job, history.MARKET_INDEX_SQL),
     "return_correlation": (bars.return_correlation_job, bars.RETURN_CORRELATION_SQL),
 }
 
