@@ -179,7 +179,8 @@ def prepare(items: DataFrame, docs: DataFrame) -> Passages | None:
     answers = []
     for i in kept:
         ends = [m.end() for m in _SENTENCE_END.finditer(rows[i][1])]
-        answers.append(len(rows[i][1][:ends[-1]].encode().split()) if ends else 0)
+        # A passage of one sentence has no answer of its own.
+        answers.append(len(rows[i][1][:ends[-1]].encode().split()) if ends else len(cut[i]))
     return with_places([rows[i][0] for i in kept], [cut[i] for i in kept], answers, terms, weights,
                        latent_space(items, terms, weights))
 
@@ -229,6 +230,15 @@ def common_words(wanted: np.ndarray, text: np.ndarray) -> int:
     return len(wanted) - row.bit_count()
 
 
+def _first_common(wanted: np.ndarray, text: np.ndarray) -> int:
+    """The last place from which the text still has all that it has in common with ``wanted``."""
+    most, low, high = common_words(wanted, text), 0, len(text)
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if common_words(wanted, text[middle:]) == most else (low, middle)
+    return low
+
+
 def find_leaks(column: pa.Array, passages: Passages) -> list[dict[int, tuple]]:
     """For each text, the passages in it as ``item_id: (item_id, similarity, overlap, answer_found, first_word)``."""
     words = hashed_words(column)
@@ -314,12 +324,12 @@ def _compare(words: Words, numbers: np.ndarray, passages: Passages, vectors: np.
             if overlap < LEAST_OVERLAP_WITH_ANSWER:
                 continue
             answer = wanted[passages.answer_from[item]:]
-            answered = 2 * common_words(answer, near) >= len(answer)
+            answered = len(answer) > 0 and 2 * common_words(answer, near) >= len(answer)
             if overlap >= LEAST_OVERLAP or answered:
                 if item_id not in found or overlap > found[item_id][2]:
                     similarity = float(min(1, products[window, piece] / sizes[window, 0]))
-                    found[item_id] = (item_id, similarity, overlap, answered,
-                                      int(low + best - words.first[text[window]]))
+                    begins = low + best + _first_common(wanted, near)
+                    found[item_id] = (item_id, similarity, overlap, answered, int(begins - words.first[text[window]]))
 
 
 def _leaks(passages: Passages) -> Column:

@@ -1,15 +1,16 @@
 """Finding licence notices by their rarest words and where these stand to each other.
 
-Each notice is indexed by the few of its words that the corpus holds least
-often, with their places. A text is looked up by these words only: where two
-of them stand as far apart as in the notice, the whole notice is compared
-there, and its key phrase must stand word for word.
+The words of all notices are indexed with their places. Of these words, those
+that a text has and the corpus holds least often are looked up: where two of
+them stand as far apart as in a notice, the whole notice is compared there,
+and its key phrase must stand word for word.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,8 +51,8 @@ NOTICES = (
     ("cc-by-nd", "Licensed under CC BY-ND 4.0", "cc by nd 4 0"),
 )
 
-#: Rare words by which a notice is found, and how many must stand in place.
-ANCHORS, IN_PLACE = 6, 2
+#: Rarest words of a text by which each notice is looked for.
+ANCHORS = 6
 #: Words that may be missing or added between two anchors.
 SLACK = 2
 
@@ -68,7 +69,7 @@ class Notice(NamedTuple):
     label: str
     words: list[bytes]
     key: list[bytes]
-    anchors: list[int]
+    places: dict[bytes, list[int]]
 
 
 def _places(words: list[bytes], phrase: list[bytes], start: int = 0, stop: int | None = None) -> list[int]:
@@ -102,36 +103,32 @@ def word_frequencies(docs: DataFrame) -> dict[bytes, int]:
     return {bytes(row["word"]): row["docs"] for row in rows}
 
 
-def notice_index(frequencies: dict[bytes, int]) -> list[Notice]:
-    """The notices with the places of their rarest words; ties go to the earlier word."""
+def notice_index() -> list[Notice]:
+    """The notices with the places of all their words."""
     out = []
     for label, text, key in NOTICES:
-        words = license_words(text.encode())
-        rarest = sorted(range(len(words)), key=lambda i: (frequencies.get(words[i], 0), i))
-        out.append(Notice(label, words, key.encode().split(), sorted(rarest[:ANCHORS])))
+        words, places = license_words(text.encode()), defaultdict(list)
+        for place, word in enumerate(words):
+            places[word].append(place)
+        out.append(Notice(label, words, key.encode().split(), dict(places)))
     return out
 
 
-def find_notices(words: list[bytes], notices: list[Notice],
-                 postings: dict[bytes, list[tuple[int, int]]]) -> dict[str, float]:
+def find_notices(words: list[bytes], notices: list[Notice], frequencies: dict[bytes, int]) -> dict[str, float]:
     """Labels of the notices in a text, each with the share of its words found in place."""
-    present = postings.keys() & set(words)
-    if len(present) < IN_PLACE:
-        return {}
-    starts: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for at, word in enumerate(words):
-        if word in present:
-            for notice, place in postings[word]:
-                starts[notice].append((at - place, place))
-    found: dict[str, float] = {}
-    for number, places in starts.items():
-        label, wording, key, _ = notices[number]
-        places.sort()
-        for i, (start, place) in enumerate(places):
+    present, found = set(words), {}
+    for label, wording, key, places in notices:
+        # Without all words of its key phrase a notice can't be there.
+        if not present.issuperset(key):
+            continue
+        rarest = sorted(places.keys() & present, key=lambda word: (frequencies.get(word, 0), word))[:ANCHORS]
+        anchors = {word: places[word] for word in rarest}
+        starts = sorted((at - place, place) for at, word in enumerate(words) if word in anchors for place in anchors[word])
+        for (start, place), (other, another) in pairwise(starts):
             if found.get(label) == 1:
                 break
-            # Another rare word that agrees on where the notice would start.
-            if i + 1 == len(places) or places[i + 1][0] - start > SLACK or places[i + 1][1] == place:
+            # Two rare words must agree on where the notice would start.
+            if other - start > SLACK or another == place:
                 continue
             first, last = max(0, start - SLACK), start + len(wording) + 2 * SLACK
             if _places(words, key, first, min(last, len(words))):
@@ -150,11 +147,7 @@ def scan_licenses(docs: DataFrame, frequencies: dict[bytes, int]) -> DataFrame:
     ``labels`` adds what the notices show. ``score`` is 1 where a name
     stands, else the best notice's share of words found in place.
     """
-    notices = notice_index(frequencies)
-    postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-    for number, notice in enumerate(notices):
-        for place in notice.anchors:
-            postings[notice.words[place]].append((number, place))
+    notices = notice_index()
     names = [(phrase.encode().split(), label) for phrase, label in NAMES.items()]
     schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()),
                         ("first_word", pa.int64()), ("last_word", pa.int64()), ("base_labels", pa.string()),
@@ -171,7 +164,7 @@ def scan_licenses(docs: DataFrame, frequencies: dict[bytes, int]) -> DataFrame:
                         if places := _places(words, phrase):
                             at += places
                             base.add(label)
-                found = find_notices(words, notices, postings)
+                found = find_notices(words, notices, frequencies)
                 rows.append((doc_id, len(words), len(at), min(at, default=None), max(at, default=None),
                              ",".join(sorted(base)), ",".join(sorted(base | found.keys())),
                              1.0 if base else max(found.values(), default=0.0)))

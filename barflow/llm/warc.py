@@ -12,10 +12,11 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.files import reading, writing
@@ -27,64 +28,79 @@ from barflow.sources.tables import read_table
 SHORTEST_SHARED = 100
 CHUNK_BYTES = 1 << 20
 
-CHUNK_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
+CHUNK_SCHEMA = ("record_id string, page_id long, record_type string, target_uri string, refers_to long, "
                 "payload_length long, chunk_no long, chunk binary, bytes_so_far long, "
                 "digest_so_far string, is_last boolean")
 
 
 def with_revisits(pages: DataFrame) -> DataFrame:
-    """Adds ``payload_digest`` and ``refers_to``, the smallest ``page_id`` with an equal payload.
+    """Adds ``payload_digest``, and ``refers_to`` and ``refers_to_url`` of the page with the smallest id and an equal payload.
 
-    ``refers_to`` is null for that page itself, for payloads under 100 bytes
+    The latter are null for that page itself, for payloads under 100 bytes
     and for pages without an id.
     """
     digest = F.sha2(F.coalesce(F.col("html"), F.lit("")), 256)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          "html", digest.alias("payload_digest"))
-    first = (pages.where(F.octet_length("html") >= SHORTEST_SHARED).where("page_id IS NOT NULL")
-             .groupBy("payload_digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
-             .where("pages > 1").drop("pages"))
-    return (pages.join(first, "payload_digest", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") > F.col("first_page"), F.col("first_page")))
-            .drop("first_page"))
+    shared = F.coalesce(F.octet_length("html") >= SHORTEST_SHARED, F.lit(False)) & F.col("page_id").isNotNull()
+    first = (pages.where(shared).groupBy("payload_digest")
+             .agg(F.min(F.struct("page_id", "url")).alias("first"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
+    later = F.col("page_id") > F.col("first.page_id")
+    found = pages.where(shared).join(first, "payload_digest", "left").select(
+        *pages.columns, F.when(later, F.col("first.page_id")).alias("refers_to"),
+        F.when(later, F.col("first.url")).alias("refers_to_url"))
+    # Short payloads, such as all empty ones, have nothing to meet for.
+    return found.unionByName(pages.where(~shared), allowMissingColumns=True)
 
 
-def _record(page_id: int | None, url: str | None, html: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One record. A revisit keeps the response's header, which tells the payload's length."""
+def _uri(url: str | None) -> str:
+    return "".join(c if c.isprintable() else " " for c in url or "").strip()
+
+
+def _record(page_id: int | None, url: str | None, html: bytes, digest: str, refers_to: int | None, refers_to_url: str | None,
+            date: str) -> bytes:
+    """One record. A revisit keeps the response's header, which tells the payload's length.
+
+    Page ids stand in headers of their own, as record ids must be unique even where pages repeat.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + html
-    target = "".join(c if c.isprintable() else " " for c in url or "").strip()
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
+            f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha256:{digest}", "Content-Type: application/http;msgtype=response",
             f"Content-Length: {len(block)}"]
-    if target:
-        head.append(f"WARC-Target-URI: {target}")
+    # Both kinds of record need a target; a page without an address is named by its id.
+    head.append(f"WARC-Target-URI: {_uri(url) or f'urn:page:{page_id}'}")
+    if page_id is not None:
+        head.append(f"Page-ID: {page_id}")
     if refers_to is not None:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 f"WARC-Refers-To: <urn:page:{refers_to}>"]
+                 f"WARC-Refers-To-Target-URI: {_uri(refers_to_url) or f'urn:page:{refers_to}'}",
+                 f"WARC-Refers-To-Date: {date}", f"Refers-To-Page-ID: {refers_to}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
-    """Writes pages (with ``refers_to``) as gzip archives, a member per record, and lists them.
+    """Writes pages (as ``with_revisits`` gives them) as gzip archives, a member per record, and lists them.
 
-    Every row becomes a record, repeated ones too. Each attempt of a task
+    All records bear the time at which this was called. Every row becomes a record, repeated ones too. Each attempt of a task
     writes a new file and only listed files count.
     """
 
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, records = f"{uuid.uuid4().hex}.warc.gz", 0
         with writing(folder, name) as out:
             for batch in batches:
-                columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "payload_digest", "refers_to")]
-                for (page_id, url, digest, refers_to), html in zip(zip(*columns), text_bytes(batch.column("html"))):
+                columns = [batch.column(c).to_pylist() for c in ("page_id", "url", "payload_digest", "refers_to", "refers_to_url")]
+                for (page_id, url, digest, *refers_to), html in zip(zip(*columns), text_bytes(batch.column("html"))):
                     packer = zlib.compressobj(4, zlib.DEFLATED, 31)
-                    out.write(packer.compress(_record(page_id, url, html, digest, refers_to)) + packer.flush())
+                    out.write(packer.compress(_record(page_id, url, html, digest, *refers_to, date)) + packer.flush())
                     records += 1
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [records]})
 
-    return pages.select("page_id", "url", "html", "payload_digest", "refers_to").mapInArrow(
+    return pages.select("page_id", "url", "html", "payload_digest", "refers_to", "refers_to_url").mapInArrow(
         write, "path string, records long")
 
 
@@ -136,9 +152,8 @@ def _headers(source: _Unpacked) -> dict[str, str]:
     return found
 
 
-def _page(urn: str | None) -> str | None:
-    """The name inside ``<urn:page:...>``; other record ids are kept as they are."""
-    return urn.removeprefix("<").removesuffix(">").removeprefix("urn:page:") or None if urn else None
+def _number(text: str | None) -> int | None:
+    return int(text) if text else None
 
 
 def archive_chunks(source: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
@@ -160,8 +175,8 @@ def archive_chunks(source: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator
                 left -= len(http[-1]) + 2
             length = next((int(x.split(b":")[1]) for x in http if x.lower().startswith(b"content-length:")), left)
         kind = head.get("warc-type", "")
-        record = (_page(head.get("warc-record-id")), kind, head.get("warc-target-uri"),
-                  _page(head.get("warc-refers-to")), length)
+        record = (head.get("warc-record-id", "").strip("<>"), _number(head.get("page-id")), kind, head.get("warc-target-uri"),
+                  _number(head.get("refers-to-page-id")), length)
         if kind == "revisit":
             digest = head.get("warc-payload-digest", "").removeprefix("sha256:")
             yield *record, 0, b"", length, digest, True
@@ -195,7 +210,7 @@ def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
                 rows, held = [], 0
                 for row in archive_chunks(source, chunk_bytes):
                     rows.append(row)
-                    held += len(row[6]) + 200
+                    held += len(row[7]) + 200
                     if held >= 4 * chunk_bytes:
                         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                         rows, held = [], 0
@@ -206,10 +221,6 @@ def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     return files.select("path").repartition(tasks, "path").mapInArrow(read, CHUNK_SCHEMA)
 
 
-def _page_id(name: str) -> Column:
-    return F.col(name).cast("long")
-
-
 def archived_pages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives all pages, reads the archives back and lists what each record holds."""
     folder = work_dir(spark, "archives")
@@ -217,5 +228,5 @@ def archived_pages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     files.write.parquet(f"{folder}/files")
     chunks = read_archives(spark.read.parquet(f"{folder}/files"))
     return chunks.where("is_last").select(
-        _page_id("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-        F.col("digest_so_far").alias("payload_digest"), "record_type", _page_id("refers_to").alias("refers_to"))
+        "page_id", F.col("payload_length").alias("payload_bytes"), F.col("digest_so_far").alias("payload_digest"), "record_type",
+        "refers_to")

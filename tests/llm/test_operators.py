@@ -135,18 +135,39 @@ def test_archives_round_trip_and_store_equal_pages_once(spark):
     folder = work_dir(spark, "test-warc")
     files = warc.write_archives(warc.with_revisits(table), folder).checkpoint()
     chunks = warc.read_archives(files, chunk_bytes=64).collect()
-    last = {int(r["record_id"]): r for r in chunks if r["is_last"]}
+    last = {r["page_id"]: r for r in chunks if r["is_last"]}
+    assert len({r["record_id"] for r in chunks}) == len(pages)
     for number, _, html in pages:
         data, row = (html or "").encode(), last[number]
         assert (row["payload_length"], row["digest_so_far"]) == (len(data), hashlib.sha256(data).hexdigest())
-        assert row["refers_to"] == ("1" if number in (3, 7) else None)
-        own = sorted((r["chunk_no"], bytes(r["chunk"])) for r in chunks if r["record_id"] == str(number))
+        assert row["refers_to"] == (1 if number in (3, 7) else None)
+        own = sorted((r["chunk_no"], bytes(r["chunk"])) for r in chunks if r["page_id"] == number)
         assert all(len(chunk) <= 64 for _, chunk in own)
         assert b"".join(chunk for _, chunk in own) == (b"" if number in (3, 7) else data)
 
 
+@pytest.mark.parametrize("refers_to", [None, 3])
+def test_records_have_what_the_format_requires(refers_to):
+    records = [warc._record(None, "http://a/ b", b"x", "ab", refers_to, "http://b", "2025-01-01T00:00:00Z") for _ in range(2)]
+    heads = [dict(line.split(": ", 1) for line in record.decode().split("\r\n\r\n")[0].split("\r\n")[1:]) for record in records]
+    for head, record in zip(heads, records):
+        assert re.fullmatch("<urn:uuid:[0-9a-f-]{36}>", head["WARC-Record-ID"]) and head["WARC-Date"] == "2025-01-01T00:00:00Z"
+        assert int(head["Content-Length"]) == len(record.split(b"\r\n\r\n", 1)[1]) - 4
+    assert heads[0]["WARC-Record-ID"] != heads[1]["WARC-Record-ID"]
+
+
+def test_a_passage_of_one_sentence_must_be_there_by_four_fifths(spark, docs):
+    rng = random.Random(12)
+    words = [f"q{rng.randrange(9999)}" for _ in range(40)]
+    passage = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    cut = lambda share: "one two three " + " ".join(w if i % 10 < share else "other" for i, w in enumerate(words)) + " four five"
+    texts = spark.createDataFrame([(900 + share, cut(share)) for share in (7, 8, 10)], "doc_id long, text string")
+    found = decontamination.with_leaks(docs.select("doc_id", "text").unionByName(texts), passage).where("size(leaks) > 0").collect()
+    assert {r["doc_id"]: r["leaks"][0]["first_word"] for r in found} == {908: 3, 910: 3}
+
+
 def test_a_cut_archive_is_an_error():
-    record = warc._record(1, None, b"x" * 5000, "", None)
+    record = warc._record(1, None, b"x" * 5000, "", None, None, "2025-01-01T00:00:00Z")
     packer = zlib.compressobj(4, zlib.DEFLATED, 31)
     with pytest.raises(ValueError):
         list(warc.archive_chunks(io.BytesIO(packer.compress(record[:3000]) + packer.flush())))
@@ -273,7 +294,10 @@ def test_the_models_predictions_add_up_to_one():
 
 def test_licences(docs, nothing, rows):
     extra = [(900, licenses.NOTICES[0][1].replace(" to deal", " and to deal"), "mit"), (901, "released under CC BY-NC 4.0!", "cc-by-nc"),
-             (902, "hereby free of charge", ""), (903, "General Public License MIT license", "gpl,mit")]
+             (902, "hereby free of charge", ""), (903, "General Public License MIT license", "gpl,mit"),
+             # The key phrase alone is enough, however often the corpus has its words.
+             *[(910 + n, f"{key} or so it says", ",".join(sorted({label} | {licenses.NAMES[name] for name in licenses.NAMES if name in key})))
+               for n, (label, _, key) in enumerate(licenses.NOTICES)]]
     table = docs.select("doc_id", "text").unionByName(
         docs.sparkSession.createDataFrame([row[:2] for row in extra], "doc_id long, text string"))
     found = {r["doc_id"]: r for r in licenses.scan_licenses(table, licenses.word_frequencies(table)).collect()}
