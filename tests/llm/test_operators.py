@@ -204,6 +204,31 @@ def test_many_good_texts_do_not_hide_a_few_bad_ones(spark):
     assert {r["doc_id"] for r in found} == {n for n, _ in good}
 
 
+@pytest.mark.parametrize("block", [3, 500])
+def test_versions_of_one_text_are_all_compared(spark, monkeypatch, block):
+    """Versions of a text whose similarities lie around the limit fill large buckets with texts of different groups."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for number in range(90):
+        own = list(base)
+        for place in rng.sample(range(150), rng.randrange(7, 14)):
+            own[place] = f"x{number}-{place}"
+        texts.append(own)
+    sets = [set(own) for own in texts]
+    group = list(range(len(texts)))
+    links = [(a, b) for a, b in combinations(group, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 1 < len(set(group)) < len(texts)
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, 1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
+
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicates_equal_all_pairs(docs, nothing, rows, size):
     sets: dict[int, list[set]] = {}
