@@ -200,7 +200,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                 names[known], scores[known] = None, np.nan
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    found = pandas_udf(predict, "lang_pred string, score double")
+    # Without this mark, a filter on the result would run the network a second time.
+    found = pandas_udf(predict, "lang_pred string, score double").asNondeterministic()
     return (docs.withColumn("_language", found("text"))
             .withColumns({"lang_pred": F.col("_language.lang_pred"),
                           "score": F.nanvl("_language.score", F.lit(None).cast("double"))})
