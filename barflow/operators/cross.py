@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -48,36 +50,45 @@ _PAIR_SUMS = ("source string, symbol_a string, symbol_b string, n long, sa doubl
 
 
 def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sums of products over one block of hours, for every pair of symbols in it."""
+    """Sums of products over one block of hours, for every pair of symbols of two groups.
+
+    Where both groups are the same one, each pair counts once.
+    """
     wide = pdf.pivot(index="h", columns="symbol", values="x")
     symbols = np.array(wide.columns, dtype=object)
+    group = pdf.drop_duplicates("symbol").set_index("symbol")["part"].reindex(wide.columns).to_numpy()
+    first, second = pdf["one"].iloc[0], pdf["two"].iloc[0]
+    left, right = np.flatnonzero(group == first), np.flatnonzero(group == second)
     x = wide.to_numpy(dtype=float)
     m = ~np.isnan(x)
-    x0 = np.where(m, x, 0.0)
-    mf = m.astype(float)
-    n = mf.T @ mf
-    sa = x0.T @ mf
-    saa = (x0 * x0).T @ mf
-    sab = x0.T @ x0
-    ia, ib = np.triu_indices(len(symbols), k=1)
-    keep = n[ia, ib] > 0
-    ia, ib = ia[keep], ib[keep]
-    return pd.DataFrame({
-        "source": pdf["source"].iloc[0], "symbol_a": symbols[ia], "symbol_b": symbols[ib],
-        "n": n[ia, ib].astype(np.int64), "sa": sa[ia, ib], "sb": sa[ib, ia],
-        "saa": saa[ia, ib], "sbb": saa[ib, ia], "sab": sab[ia, ib]})
+    x0, mf = np.where(m, x, 0.0), m.astype(float)
+    xa, xb, ma, mb = x0[:, left], x0[:, right], mf[:, left], mf[:, right]
+    n = ma.T @ mb
+    sums = {"sa": xa.T @ mb, "sb": ma.T @ xb, "saa": (xa * xa).T @ mb, "sbb": ma.T @ (xb * xb), "sab": xa.T @ xb}
+    keep = n > 0
+    if first == second:
+        keep &= left[:, None] < right
+    ia, ib = np.nonzero(keep)
+    out = pd.DataFrame({"source": pdf["source"].iloc[0], "symbol_a": symbols[left[ia]], "symbol_b": symbols[right[ib]],
+                        "n": n[ia, ib].astype(np.int64), **{name: of[ia, ib] for name, of in sums.items()}})
+    # The smaller symbol of a pair comes first.
+    turned = out["symbol_a"] > out["symbol_b"]
+    for a, b in (("symbol_a", "symbol_b"), ("sa", "sb"), ("saa", "sbb")):
+        out[a], out[b] = out[a].where(~turned, out[b]), out[b].where(~turned, out[a])
+    return out
 
 
 def return_correlation(returns: DataFrame, min_hours: int = 100,
-                       block_hours: int = 168) -> DataFrame:
+                       block_hours: int = 168, group_symbols: int = 500) -> DataFrame:
     """Pearson correlation of hourly returns for each pair of symbols of a source.
 
     Only hours where both symbols have a return count; pairs with fewer than
     ``min_hours`` such hours are dropped. Rather than joining every return
     with every other return of the same hour, each task takes one block of
-    hours of one source, lays its returns out as an hours x symbols matrix and
-    adds up the pair sums with matrix products; Spark then sums the blocks per
-    pair. Returns are first centred on their series mean (correlation does
+    hours of two groups of about ``group_symbols`` symbols of a source, lays
+    their returns out as hours x symbols matrices and adds up the pair sums
+    with matrix products; Spark then sums the blocks per pair. So a task's
+    size doesn't grow with the number of symbols. Returns are first centred on their series mean (correlation does
     not change) so the sums stay accurate.
     """
     ship_package()
@@ -85,8 +96,14 @@ def return_correlation(returns: DataFrame, min_hours: int = 100,
     x = (returns.withColumn("mu", mu)
          .select("source", "symbol", epoch_hours("datetime").alias("h"),
                  (F.col("log_return") - F.col("mu")).alias("x"),
-                 F.floor(epoch_hours("datetime") / block_hours).alias("block")))
-    sums = (x.groupBy("source", "block").applyInPandas(_block_pair_sums, _PAIR_SUMS)
+                 F.floor(epoch_hours("datetime") / block_hours).alias("block")).checkpoint())
+    widest = x.groupBy("source").agg(F.count_distinct("symbol").alias("n")).agg(F.max("n")).first()[0] or 0
+    groups = max(1, math.ceil(widest / group_symbols))
+    part = F.pmod(F.xxhash64("symbol"), F.lit(groups)).cast("int")
+    # Each return meets every group of its source once, its own included.
+    x = (x.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+         .withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other")).drop("other"))
+    sums = (x.groupBy("source", "block", "one", "two").applyInPandas(_block_pair_sums, _PAIR_SUMS)
             .groupBy("source", "symbol_a", "symbol_b")
             .agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
             .filter(F.col("n") >= min_hours))
@@ -121,6 +138,7 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def correlated_groups(returns: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Groups of symbols per source linked by return correlation of at least ``threshold``."""
+    returns = returns.checkpoint()
     corr = return_correlation(returns)
     edges = corr.filter(F.col("correlation") >= threshold).select("source", "symbol_a", "symbol_b")
     nodes = returns.select(*SERIES).distinct()

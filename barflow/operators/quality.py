@@ -30,27 +30,27 @@ def quality_report(raw: DataFrame) -> DataFrame:
     """Per source: rows and the count of each defect; a row counts in every defect it has.
 
     ``exact_copies`` is rows minus distinct rows (NULL equals NULL, NaN equals
-    NaN). Distinct rows come from a grouping on all columns, which Spark
-    pre-aggregates per task, so repeated loads shrink before the shuffle.
+    NaN). Raw is read once and grouped by all columns, which Spark
+    pre-aggregates per task, so repeated loads shrink before the shuffle; each
+    distinct row then counts as often as it occurs.
     """
     missing = any_of(F.col(m).isNull() | F.isnan(m) for m in MEASURES)
     infinite = any_of(F.coalesce(_is_inf(m), F.lit(False)) for m in MEASURES)
-    counts = raw.groupBy("source").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("datetime").isNull()).alias("missing_datetime"),
-        F.count_if(F.col("datetime").isNotNull() & ~is_whole_hour("datetime")).alias("off_hour"),
-        F.count_if(blank_symbol()).alias("missing_symbol"),
-        F.count_if(missing).alias("missing_measure"),
-        F.count_if(infinite).alias("infinite_measure"),
-        F.count_if(~F.isnan("high") & ~F.isnan("low") & (F.col("high") < F.col("low")))
-        .alias("high_below_low"),
-        F.count_if(F.col("volume") < 0).alias("negative_volume"),
-    )
-    distinct = (raw.groupBy(*RAW_COLUMNS).count()
-                .groupBy("source").agg(F.count(F.lit(1)).alias("distinct_rows")))
-    return (counts.join(distinct, "source")
-            .withColumn("exact_copies", F.col("rows") - F.col("distinct_rows"))
-            .drop("distinct_rows"))
+    defects = {
+        "missing_datetime": F.col("datetime").isNull(),
+        "off_hour": F.col("datetime").isNotNull() & ~is_whole_hour("datetime"),
+        "missing_symbol": blank_symbol(),
+        "missing_measure": missing,
+        "infinite_measure": infinite,
+        "high_below_low": ~F.isnan("high") & ~F.isnan("low") & (F.col("high") < F.col("low")),
+        "negative_volume": F.col("volume") < 0,
+    }
+    return (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+            .groupBy("source").agg(
+                F.sum("copies").alias("rows"),
+                *[F.sum(F.when(found, F.col("copies")).otherwise(0)).alias(name)
+                  for name, found in defects.items()],
+                F.sum(F.col("copies") - 1).alias("exact_copies")))
 
 
 def quarantine_reason(raw: DataFrame) -> DataFrame:
@@ -97,17 +97,20 @@ def late_arrivals(raw: DataFrame, late_hours: float = 48.0) -> DataFrame:
     """Per source: bars, late bars (over ``late_hours``), maximum and lower-median lateness.
 
     Lateness is loaded_at minus the end of the bar's hour (the bar time read
-    as UTC), in hours. The exact median is found by successive counting
-    passes (see :func:`barflow.operators.stats.exact_lower_median`), never by
-    gathering a source's rows in one task.
+    as UTC), in hours. Raw is read once, into the number of bars of each
+    lateness; the exact median comes from counting passes over those (see
+    :func:`barflow.operators.stats.exact_lower_median`), never from gathering a
+    source's rows in one task.
     """
     lateness_us = (F.unix_micros("loaded_at") - epoch_micros("datetime") - F.lit(MICROS_PER_HOUR))
-    b = raw.filter(F.col("datetime").isNotNull()).select("source", lateness_us.alias("us"))
+    b = (raw.filter(F.col("datetime").isNotNull()).groupBy("source", lateness_us.alias("us"))
+         .agg(F.count(F.lit(1)).alias("bars")).checkpoint())
+    late = F.col("us") > F.lit(int(late_hours * MICROS_PER_HOUR))
     stats = b.groupBy("source").agg(
-        F.count(F.lit(1)).alias("bars"),
-        F.count_if(F.col("us") > F.lit(int(late_hours * MICROS_PER_HOUR))).alias("late_bars"),
+        F.sum("bars").alias("bars"),
+        F.sum(F.when(late, F.col("bars")).otherwise(0)).alias("late_bars"),
         (F.max("us") / F.lit(MICROS_PER_HOUR)).alias("max_lateness_hours"))
-    med = exact_lower_median(b, ["source"], "us", widths=(MICROS_PER_HOUR, 1_000_000, 1))
+    med = exact_lower_median(b, ["source"], "us", widths=(MICROS_PER_HOUR, 1_000_000, 1), weight="bars")
     return (stats.join(med, "source")
             .select("source", "bars", "late_bars", "max_lateness_hours",
                     (F.col("median") / F.lit(MICROS_PER_HOUR)).alias("median_lateness_hours")))

@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 
 def exact_lower_median(df: DataFrame, keys: list[str], value: str,
-                       widths: tuple[int, ...]) -> DataFrame:
+                       widths: tuple[int, ...], weight: str | None = None) -> DataFrame:
     """Exact lower median (the value at rank ceil(n/2)) of an integer column per group.
 
     Each pass counts rows per (group, bucket of the current width) among the
@@ -16,13 +16,15 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str,
     running sum over those (few) bucket counts, and narrows to it. The last
     width must be 1, at which point the bucket is the value itself. Every pass
     is a map-side-combined aggregation, so no group, however large, is held
-    by one task; only bucket counts are shuffled.
+    by one task; only bucket counts are shuffled. A row stands for as many
+    as its column ``weight`` says, or for one.
     """
     if widths[-1] != 1:
         raise ValueError("the last bucket width must be 1")
-    target = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    times = F.col(weight) if weight else F.lit(1)
+    target = (df.groupBy(*keys).agg(F.sum(times).alias("_n"))
               .select(*keys, F.ceil(F.col("_n") / 2).cast("long").alias("_rank")))
-    rows = df.select(*keys, F.col(value).cast("long").alias("_v"))
+    rows = df.select(*keys, F.col(value).cast("long").alias("_v"), times.alias("_times"))
     lo = target.select(*keys, F.lit(None).cast("long").alias("_lo"),
                        F.lit(None).cast("long").alias("_hi"), "_rank")
     for width in widths:
@@ -31,7 +33,7 @@ def exact_lower_median(df: DataFrame, keys: list[str], value: str,
                           | ((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))))
         bucket = ((F.col("_v") - F.pmod(F.col("_v"), F.lit(width))) / F.lit(width)).cast("long")
         buckets = (inside.groupBy(*keys, bucket.alias("_b"))
-                   .agg(F.count(F.lit(1)).alias("_c")))
+                   .agg(F.sum("_times").alias("_c")))
         w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
         cum = buckets.join(lo.select(*keys, "_rank"), keys).withColumn("_cum", F.sum("_c").over(w))
         chosen = (cum.filter(F.col("_cum") >= F.col("_rank"))

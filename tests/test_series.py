@@ -149,6 +149,18 @@ def test_ar3_matches_least_squares(spark, folder, returns_pdf):
                                    exp[1:], rtol=1e-6, atol=1e-9)
 
 
+def test_correlations_do_not_depend_on_symbol_groups(spark, folder):
+    from barflow.operators.cross import return_correlation
+
+    returns = bars.hourly_log_returns_job(spark, folder)
+    whole, split = ({(r["source"], r["symbol_a"], r["symbol_b"]): (r["n"], r["correlation"])
+                     for r in return_correlation(returns, group_symbols=size).collect()} for size in (500, 3))
+    assert whole and whole.keys() == split.keys()
+    for pair, (n, correlation) in whole.items():
+        assert pair[1] < pair[2]
+        assert split[pair] == (n, pytest.approx(correlation, abs=1e-9))
+
+
 def test_correlated_groups_are_components(spark, folder):
     from barflow.plans.bars import RETURN_CORRELATION_SQL
 
