@@ -89,7 +89,8 @@ def stitched(found: DataFrame) -> DataFrame:
                      F.lead("block").over(in_file).isNull().alias("is_last")))
     start = F.coalesce("item.start", "open_since")
     closed = (found.select("path", "block", F.posexplode("documents").alias("at", "item"))
-              .join(edges.select("path", "block", "open_since", "documents_before"), ["path", "block"])
+              # Spark can't tell how many documents a block holds, and might send these to every task instead.
+              .join(F.broadcast(edges.select("path", "block", "open_since", "documents_before")), ["path", "block"])
               .select("path", (F.col("documents_before") + F.col("at")).alias("document"), start.alias("start"),
                       (F.col("item.stop") - start).alias("n_tokens"), F.lit(True).alias("closed")))
     open_start = F.coalesce("next_start", "open_since")

@@ -114,6 +114,18 @@ def test_token_files_round_trip_in_order(spark, docs, nothing, ids):
         nothing, default_tokenizer(), folder).checkpoint()).count() == 0
 
 
+def test_documents_of_many_blocks_stay_in_their_tasks(spark):
+    folder = work_dir(spark, "many_blocks")
+    with writing(folder, "ids.bin") as out:
+        out.write(np.array([1, 9] * 3000, "<u2").tobytes())
+    spark.createDataFrame([(f"{folder}/ids.bin",)], "path string").write.parquet(f"{folder}/files")
+    found = separators.document_lengths(spark.read.parquet(f"{folder}/files"), end_id=9, block_ids=20)
+    assert len(found.collect()) == 3000
+    # Only the blocks' edges, the right side, may be collected for the join.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan.split("Initial Plan")[0]
+
+
 def test_separators_are_stitched_across_blocks(spark):
     folder = work_dir(spark, "test-flat")
     files = {"a": [5, 9, 9, 1, 2, 3, 4, 5, 6, 7, 9, 8], "b": [9], "c": [], "d": [1, 2, 3, 4, 5, 6, 7]}
