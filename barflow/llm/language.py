@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from barflow.llm.tokens import text_bytes
+from barflow.llm.words import SOME_TEXTS
 from barflow.sources.tables import read_table
 
 WINDOW = 256
@@ -173,6 +174,22 @@ def training_windows(docs: DataFrame, texts: int = TRAINING_TEXTS) -> tuple[np.n
     return windows, [row["lang"] for row in rows]
 
 
+def predicted(texts: pd.Series, classifier: Classifier | None) -> pd.DataFrame:
+    """``lang_pred, score`` of each text. Only ``SOME_TEXTS`` at a time are encoded and cut into windows."""
+    names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    for at in range(0, len(texts), SOME_TEXTS):
+        data = [(text or "").encode() for text in texts.iloc[at:at + SOME_TEXTS]]
+        known = [i for i, text in enumerate(data) if has_letter(text)]
+        rows = np.array(known, int) + at
+        if known and classifier:
+            shares = classifier.texts([data[i] for i in known])
+            names[rows] = np.array(classifier.model.languages, object)[shares.argmax(axis=1)]
+            scores[rows] = shares.max(axis=1).clip(0, 1)
+        elif known:
+            names[rows], scores[rows] = None, np.nan
+    return pd.DataFrame({"lang_pred": names, "score": scores})
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``, from its whole text.
 
@@ -189,16 +206,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         if model and not classifier:
             classifier.append(Classifier(model))
         for texts in batches:
-            data = [(text or "").encode() for text in texts]
-            known = [i for i, text in enumerate(data) if has_letter(text)]
-            names, scores = np.full(len(data), UNKNOWN, object), np.zeros(len(data))
-            if known and model:
-                shares = classifier[0].texts([data[i] for i in known])
-                names[known] = np.array(model.languages, object)[shares.argmax(axis=1)]
-                scores[known] = shares.max(axis=1).clip(0, 1)
-            elif known:
-                names[known], scores[known] = None, np.nan
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+            yield predicted(texts, classifier[0] if model else None)
 
     # Without this mark, a filter on the result would run the network a second time.
     found = pandas_udf(predict, "lang_pred string, score double").asNondeterministic()

@@ -6,11 +6,13 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -347,3 +349,21 @@ def test_licences(docs, nothing, rows):
     assert [found[n]["labels"] for n, *_ in extra] == [labels for *_, labels in extra]
     assert found[110]["labels"] == "apache,mit"
     assert licenses.scan_licenses(nothing, {}).count() == 0
+
+
+def test_languages_are_told_some_texts_at_a_time():
+    rng = np.random.default_rng(5)
+    made_up = ["".join(rng.choice(list("abc  "), 200)) for _ in range(40)]
+    windows = np.concatenate([language.text_windows(text.encode()) for text in made_up])
+    classifier = language.Classifier(language.train(windows, ["x", "y"] * 20, epochs=1))
+    texts = pd.Series([made_up[i % 40] * 100 for i in range(1998)] + [None, "1"])
+    tracemalloc.start()
+    try:
+        found = language.predicted(texts, classifier)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < texts.str.len().sum()
+    shares = classifier.texts([text.encode() for text in texts[:40]])
+    assert np.allclose(found["score"][:1998], np.resize(shares.max(axis=1), 1998))
+    assert list(found["lang_pred"][-2:]) == ["und", "und"] and set(found["lang_pred"][:1998]) <= {"x", "y"}
