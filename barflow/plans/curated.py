@@ -64,11 +64,20 @@ def refresh_curated(raw: LoadedTable, curated: LoadedTable) -> list[str]:
         return list(have)
     new = [load for load in have if load not in known]
     if new:
-        numbered, top = _numbered(raw.read_loads().where(F.col("load").isin(new)), curated)
-        curated.show(curated.stage(numbered), new, dict.fromkeys(new, top))
+        folder, top = stage_curated(raw.read_loads().where(F.col("load").isin(new)), curated)
+        curated.show(folder, new, dict.fromkeys(new, top))
     return new
 
 
+def stage_curated(raw: DataFrame, curated: LoadedTable) -> tuple[str, int]:
+    """Writes the curated rows of any number of raw loads, and shows none of them yet; returns their folder and highest id.
+
+    Each load can then be shown by itself, with that id, which keeps later ones above all that were given out.
+    """
+    numbered, top = _numbered(raw, curated)
+    return curated.stage(numbered), top
+
+
 PRICE_TO_DECIMAL_SQL = """
 SELECT datetime, close,
        CASE WHEN isfinite(close) THEN CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 18)) END

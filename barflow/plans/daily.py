@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from barflow.plans.curated import keep_previous, refresh_curated
+from barflow.plans.curated import keep_previous, refresh_curated, stage_curated
 from barflow.plans.load import judge_runs, stage_files
 from barflow.schemas import CURATED, MEASURES, RAW_BARS, RAW_DECIMAL, REJECTED
 from barflow.session import shared_root
@@ -85,7 +85,9 @@ def run_daily_load(archives: DataFrame, raw: LoadedTable, curated: LoadedTable,
     """Loads a batch of downloaded archives into ``raw`` and ``curated``, one run per archive, in download order.
 
     After each run's rows have appeared in raw, curated gets them too. Failed
-    runs are listed in ``rejected``. Archives that raw holds are skipped.
+    runs are listed in ``rejected``. Archives that raw holds are skipped. The
+    rows of all runs are written together, so that a further run costs no
+    Spark job of its own, only the steps that show its rows.
     """
     runs, typed = accepted_archives(archives, landing, rejected)
     known = raw.loads()
@@ -93,9 +95,17 @@ def run_daily_load(archives: DataFrame, raw: LoadedTable, curated: LoadedTable,
     staged = raw.stage(typed.select("datetime", *MEASURES, "symbol", F.col("feed").alias("source"),
                                     F.current_timestamp().alias("loaded_at"),
                                     F.concat(F.lit("archive-"), F.col("run_id").cast("string")).alias("load")))
-    for load in loads:
-        raw.show(staged, [load])
-        refresh_curated(raw, curated)
+    if not loads:
+        return
+    # The first run also brings curated up to date with what raw held before.
+    raw.show(staged, loads[:1])
+    refresh_curated(raw, curated)
+    if loads[1:]:
+        rows = raw.spark.read.schema(T.StructType([*RAW_BARS.fields, T.StructField("load", T.StringType())])).parquet(staged)
+        folder, top = stage_curated(rows.where(F.col("load").isin(loads[1:])), curated)
+        for load in loads[1:]:
+            raw.show(staged, [load])
+            curated.show(folder, [load], {load: top})
 
 
 def ensure_tables(spark: SparkSession, database: str, folder: str, exact: bool = False) -> tuple[LoadedTable, LoadedTable]:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import math
 import random
+import zipfile
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
-from barflow.plans.daily import NEW_ROWS, daily_bar_load_job, load_new_bars, rows_not_held
+from barflow.plans.daily import NEW_ROWS, daily_bar_load_job, load_new_bars, rows_not_held, run_daily_load
 from barflow.plans.load import SEEN_FILES, load_landed_runs, load_late_files, load_raw_decimal, resume_loads
-from barflow.schemas import LOAD_RUNS, LOADED_BARS, RAW_DECIMAL, REJECTED
+from barflow.schemas import CURATED, LOAD_RUNS, LOADED_BARS, RAW_BARS, RAW_DECIMAL, REJECTED
 from barflow.sinks import LoadedTable, job_tables
 from barflow.sources.archives import UNPACKED
 from barflow.sources.landing import loadable_files
@@ -136,3 +138,27 @@ def test_incremental_load_appends_nothing_twice(spark, tables):
     count = added.read().count()
     again = archives.withColumn("archive_id", F.col("archive_id") + 1000)
     assert load_new_bars(again, bars, added, landing, rejected) and added.read().count() == count > 0
+
+
+def test_further_archives_cost_no_further_jobs(spark):
+    def load(count):
+        archives = []
+        for number in range(1, count + 1):
+            data = io.BytesIO()
+            with zipfile.ZipFile(data, "w") as out:
+                out.writestr("a.csv", f"datetime,open,high,low,close,volume,symbol\n2024-01-01,1,2,0.5,{number},10,x\n")
+            archives.append((number, "f", f"f/{number}.zip", dt.datetime(2024, 1, 2, number), data.getvalue()))
+        archives = spark.createDataFrame(archives, "archive_id long, feed string, archive_path string, fetched_at timestamp, payload binary")
+        raw, rejected, curated, landing = run_tables(spark, RAW_BARS, curated=CURATED, landing=UNPACKED)
+        spark.sparkContext.setJobGroup(f"load of {count}", "")
+        try:
+            run_daily_load(archives, raw, curated, landing, rejected)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        rows = curated.read().collect()
+        assert sorted(r["price_usd"] for r in rows) == list(range(1, count + 1)) and len({r["id"] for r in rows}) == count
+        assert curated.loads().keys() == raw.loads().keys() == {f"archive-{number}" for number in range(1, count + 1)}
+        assert curated.last_id() == max(r["id"] for r in rows)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load of {count}"))
+
+    assert 0 < load(6) <= load(3)
