@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
+from barflow.sources.landing import one_by_one
 from barflow.udfs import ship_package
 
 ZIP_SIGNATURE = b"PK\x03\x04"
@@ -80,8 +81,7 @@ def _check_batches(batches):
                         ("members", pa.int32()), ("csv_members", pa.int32())])
     for batch in batches:
         out = {"archive_id": [], "status": [], "members": [], "csv_members": []}
-        for aid, payload in zip(batch.column("archive_id").to_pylist(),
-                                batch.column("payload").to_pylist()):
+        for aid, payload in one_by_one([batch], "archive_id", "payload"):
             status, files = inspect_archive(payload)
             names = {name for name, _ in files}
             ok = status == "ok"
@@ -97,14 +97,13 @@ def _unpack_batches(batches):
 
     schema = pa.schema([("archive_id", pa.int64()), ("feed", pa.string()), ("status", pa.string()),
                         ("member", pa.string()), ("content", pa.binary())])
-    for batch in batches:
-        for aid, feed, payload in zip(*[batch.column(c).to_pylist() for c in ("archive_id", "feed", "payload")]):
-            status, files = inspect_archive(payload)
-            latest = dict(files)  # a repeated name: the later member wins
-            rows = 1 + len(latest)
-            yield pa.RecordBatch.from_pydict(
-                {"archive_id": [aid] * rows, "feed": [feed] * rows, "status": [status] * rows,
-                 "member": [None, *latest], "content": [None, *latest.values()]}, schema=schema)
+    for aid, feed, payload in one_by_one(batches, "archive_id", "feed", "payload"):
+        status, files = inspect_archive(payload)
+        latest = dict(files)  # a repeated name: the later member wins
+        rows = 1 + len(latest)
+        yield pa.RecordBatch.from_pydict(
+            {"archive_id": [aid] * rows, "feed": [feed] * rows, "status": [status] * rows,
+             "member": [None, *latest], "content": [None, *latest.values()]}, schema=schema)
 
 
 def check_archives(archives: DataFrame) -> DataFrame:

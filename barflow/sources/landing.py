@@ -79,6 +79,15 @@ def _header_positions(header: list[str], names=REQUIRED_COLUMNS) -> list[int | N
     return pos
 
 
+def one_by_one(batches, *names):
+    """The named values of each row, made only when it is its turn: of all contents, one at a time is copied."""
+    for batch in batches:
+        columns = [batch.column(name) for name in names]
+        for i in range(batch.num_rows):
+            yield [column[i].as_py() for column in columns]
+        del batch, columns  # before the next batch is read
+
+
 def _records_batches(batches, carry=(), bind=REQUIRED_COLUMNS, schema=None):
     import csv
     import sys
@@ -95,32 +104,29 @@ def _records_batches(batches, carry=(), bind=REQUIRED_COLUMNS, schema=None):
             v.clear()
         return batch
 
-    for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        carried = [batch.column(c).to_pylist() for c in carry]
-        for i, (fid, content) in enumerate(zip(ids, batch.column("content").to_pylist())):
-            records = _split_records(content) if content else iter(())
-            header = next(records, [])
-            pos = _header_positions(header, bind)
-            width = len(header)
-            for name in names:
-                cols[name].append(None)
-            for c, values in zip(carry, carried):
-                cols[c][-1] = values[i]
-            cols["file_id"][-1], cols["record"][-1] = fid, 0
-            cols["header"][-1] = header if content else None
-            for n, fields in enumerate(records, start=1):
-                for c, values in zip(carry, carried):
-                    cols[c].append(values[i])
-                cols["file_id"].append(fid)
-                cols["record"].append(n)
-                k = len(fields)
-                for name, p in zip(bind, pos):
-                    cols[name].append(fields[p] if p is not None and p < k else None)
-                cols["extra_fields"].append(k - width if k > width else 0)
-                cols["header"].append(None)
-                if len(cols["file_id"]) >= _BATCH_ROWS:
-                    yield flush()
+    for fid, content, *carried in one_by_one(batches, "file_id", "content", *carry):
+        records = _split_records(content) if content else iter(())
+        header = next(records, [])
+        pos = _header_positions(header, bind)
+        width = len(header)
+        for name in names:
+            cols[name].append(None)
+        for c, value in zip(carry, carried):
+            cols[c][-1] = value
+        cols["file_id"][-1], cols["record"][-1] = fid, 0
+        cols["header"][-1] = header if content else None
+        for n, fields in enumerate(records, start=1):
+            for c, value in zip(carry, carried):
+                cols[c].append(value)
+            cols["file_id"].append(fid)
+            cols["record"].append(n)
+            k = len(fields)
+            for name, p in zip(bind, pos):
+                cols[name].append(fields[p] if p is not None and p < k else None)
+            cols["extra_fields"].append(k - width if k > width else 0)
+            cols["header"].append(None)
+            if len(cols["file_id"]) >= _BATCH_ROWS:
+                yield flush()
     if cols["file_id"]:
         yield flush()
 
@@ -134,11 +140,9 @@ def _header_batches(batches):
     csv.field_size_limit(sys.maxsize)
     schema = pa.schema([("file_id", pa.int64()), ("header", pa.list_(pa.string()))])
     for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        headers = []
-        for content in batch.column("content").to_pylist():
-            headers.append(next(_split_records(content), None) if content else None)
-        yield pa.RecordBatch.from_pydict({"file_id": ids, "header": headers}, schema=schema)
+        headers = [next(_split_records(content), None) if content else None
+                   for (content,) in one_by_one([batch], "content")]
+        yield pa.RecordBatch.from_pydict({"file_id": batch.column("file_id"), "header": headers}, schema=schema)
 
 
 def scan_files(files: DataFrame, carry: tuple[str, ...] = (), extra: tuple[str, ...] = ()) -> DataFrame:

@@ -9,7 +9,9 @@ import csv
 import datetime as dt
 import io
 import math
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import types as T
 
@@ -18,7 +20,7 @@ from barflow.plans.landing import csv_scan_job
 from barflow.plans.load import QUARANTINE, load_files, load_landed_runs
 from barflow.schemas import LOADED_BARS, REJECTED
 from barflow.sinks import LoadedTable, job_tables
-from barflow.sources.landing import discover_csv, loadable_files, scan_files, scan_headers, scan_records
+from barflow.sources.landing import _records_batches, discover_csv, loadable_files, scan_files, scan_headers, scan_records
 
 LANDING = T.StructType([
     T.StructField("file_id", T.LongType()),
@@ -247,3 +249,17 @@ def test_hour_arithmetic_ignores_daylight_saving(spark):
         assert df.select(F.hour("b")).first()[0] == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_a_scan_copies_one_file_of_a_batch_at_a_time():
+    size = 1 << 20
+    header, name = b"datetime,open,high,low,close,volume\n", "x" * size
+    files = pa.RecordBatch.from_pydict({"file_id": list(range(40)), "content": [header + name.encode() + b"\n"] * 40})
+    tracemalloc.start()
+    try:
+        for batch in _records_batches(iter([files]), schema=None, bind=("open",)):
+            assert batch.num_rows == 80
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * size
