@@ -20,7 +20,7 @@ from barflow.udfs import ship_package
 # Relative name of a landed file: the part of its path after the third '/'.
 _RELATIVE_NAME = r"^[^/]*/[^/]*/[^/]*/(.*)$"
 # Records per Arrow batch handed back to Spark; bounds task memory on big files.
-_BATCH_ROWS = 65_536
+_BATCH_ROWS = 8_192
 
 
 def relative_name(path: Column) -> Column:
