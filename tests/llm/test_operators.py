@@ -266,6 +266,15 @@ def test_near_duplicates_equal_all_pairs(docs, nothing, rows, size):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_texts_are_compared_without_a_broadcast(spark):
+    """Tables of one row per text or pair would otherwise pass through the driver."""
+    pairs = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
+    texts = spark.range(41).selectExpr("id AS node", "array_repeat(id, 12) AS bits", "array(id) AS shingles")
+    for found in (near_duplicates.compared(pairs, texts), near_duplicates._likely(pairs, texts)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reworded_benchmark_passages_are_found(spark, docs, nothing, rows):
     rng = random.Random(9)
     rare = [f"{a}{b}" for a in ("mor", "tal", "ven", "sic", "dup") for b in ("ando", "isk", "olut", "erep", "ummi")]
