@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from barflow.llm.words import SOME_TEXTS, Words, hashed_words
+from barflow.llm.words import SOME_TEXTS, Words, hashed_words, some_at_a_time
 from barflow.session import shared_root
 from barflow.sources.tables import read_table
 
@@ -87,7 +87,7 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[np.ndarray
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms) + 1, np.int64)  # the last one counts documents
-        for batch in batches:
+        for batch in some_at_a_time(batches):
             words = hashed_words(batch.column("text"))
             lengths = np.diff(words.first)
             text = np.repeat(np.arange(len(lengths)), lengths)

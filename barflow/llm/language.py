@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from barflow.llm.tokens import text_bytes
+from barflow.llm.tokens import forget_encoders, text_bytes
 from barflow.llm.words import SOME_TEXTS
 from barflow.sources.tables import read_table
 
@@ -203,6 +203,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     classifier: list[Classifier] = []
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_encoders()
         if model and not classifier:
             classifier.append(Classifier(model))
         for texts in batches:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.llm.tokens import default_tokenizer, text_bytes, text_encoder
+from barflow.llm.words import some_at_a_time
 from barflow.sources.tables import read_table
 
 #: Context sizes, each a power of two, from long to short.
@@ -148,7 +149,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
         sequence = group = 0
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            ids = [encoder.encode(text) + end for text in text_bytes(batch.column("text"))]
+            ids = [encoder.encode(text) + end for part in some_at_a_time([batch])
+                   for text in text_bytes(part.column("text"))]
             lengths = [len(x) // 4 for x in ids]
             windows = pack(lengths, tiers)
             groups = step_groups(windows)

@@ -10,6 +10,7 @@ import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 from barflow.llm import (decontamination, language, language_model, licenses, near_duplicates, packing, quality,
                          separators, token_files, warc)
 from barflow.llm.files import writing
-from barflow.llm.tokens import TextEncoder, default_tokenizer
+from barflow.llm.tokens import TextEncoder, default_tokenizer, text_encoder
 from barflow.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, score string, leaks string, words string"
@@ -275,6 +276,23 @@ def test_texts_are_compared_without_a_broadcast(spark):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_comparing_texts_makes_no_table_from_python_rows(spark, monkeypatch):
+    """Even an empty one would start more Python workers on every executor."""
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "A b c d"), (3, "e f g h")], "doc_id long, text string")
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "createDataFrame", None)
+        found = near_duplicates.near_duplicates(docs, 1).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == {1: 1, 2: 1, 3: 3}
+
+
+def test_tasks_that_encode_nothing_free_the_encoders():
+    """Spark runs them in the same Python workers as those that encode, one after the other."""
+    text_encoder(default_tokenizer())
+    run_here = SimpleNamespace(mapInArrow=lambda task, schema: list(task(iter([]))))
+    assert near_duplicates.shingle_sets(run_here, 4) == []
+    assert text_encoder.cache_info().currsize == 0
+
+
 def test_reworded_benchmark_passages_are_found(spark, docs, nothing, rows):
     rng = random.Random(9)
     rare = [f"{a}{b}" for a in ("mor", "tal", "ven", "sic", "dup") for b in ("ando", "isk", "olut", "erep", "ummi")]
